@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.operators import cleaning, indicators
+from tickerlake.operators import cleaning, indicators, monitoring, quotes
 from tickerlake.plans import etl, reports
 from tickerlake.session import ensure_utc, fresh_location, read_table
-from tickerlake.sources import lake
+from tickerlake.sources import lake, messages, raw_zone
 
 REPORT_YEAR = 2026
 REPORT_MONTH = 1
@@ -277,3 +277,131 @@ def weekly_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def week_open_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.week_open_close(processed(spark, tables_dir), REPORT_YEAR)
+
+
+# ---- quote assembly --------------------------------------------------------
+
+QUOTE_AS_OF = "2026-01-15T20:00:00+00:00"
+
+
+def _quote_tables(spark: SparkSession, tables_dir: str):
+    ensure_utc(spark)
+    return (read_table(spark, tables_dir, "bars"), read_table(spark, tables_dir, "profiles"),
+            read_table(spark, tables_dir, "watchlist"))
+
+
+def filter_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bars, _, watchlist = _quote_tables(spark, tables_dir)
+    return quotes.filter_watchlist(bars, watchlist).select(*quotes.BAR_COLUMNS)
+
+
+def latest_bar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bars, _, _ = _quote_tables(spark, tables_dir)
+    return quotes.latest_bar(bars)
+
+
+def enrich_with_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bars, profiles, _ = _quote_tables(spark, tables_dir)
+    return quotes.enrich_with_profile(bars, profiles).select(
+        *quotes.BAR_COLUMNS, *quotes.PROFILE_DEFAULTS.keys())
+
+
+def missing_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bars, _, watchlist = _quote_tables(spark, tables_dir)
+    return quotes.missing_tickers(watchlist, bars)
+
+
+def build_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bars, _, _ = _quote_tables(spark, tables_dir)
+    return quotes.build_quotes(bars, QUOTE_AS_OF).select(
+        "ticker", "timestamp", "open", "high", "low", "close", "volume", "source",
+        "pipeline_version")
+
+
+def above_50ma(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bars, profiles, _ = _quote_tables(spark, tables_dir)
+    latest = quotes.latest_with_profile(bars, profiles)
+    return latest.select("ticker", "close", "moving_avg_50",
+                         quotes.above_50ma().alias("above_50ma"))
+
+
+def position_in_52w_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bars, profiles, _ = _quote_tables(spark, tables_dir)
+    latest = quotes.latest_with_profile(bars, profiles)
+    return latest.select("ticker", "close", "fifty_two_week_low", "fifty_two_week_high",
+                         quotes.position_in_52w_range().alias("position_in_52w_range"))
+
+
+def assemble_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bars, profiles, watchlist = _quote_tables(spark, tables_dir)
+    return quotes.assemble_quotes(bars, profiles, watchlist, QUOTE_AS_OF)
+
+
+def snapshot_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bars, profiles, watchlist = _quote_tables(spark, tables_dir)
+    return quotes.snapshot_quotes(bars, profiles, watchlist)
+
+
+# ---- monitoring -----------------------------------------------------------
+
+def delivery_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return monitoring.delivery_stats(read_table(spark, tables_dir, "delivery_outcomes"))
+
+
+def threshold_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return monitoring.threshold_alarms(read_table(spark, tables_dir, "service_metrics"))
+
+
+# ---- raw zone and messages ------------------------------------------------
+
+def split_concatenated_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files = read_table(spark, tables_dir, "landed_files")
+    return raw_zone.split_concatenated_json(files.select("file_id", "body"))
+
+
+def read_raw_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    files = read_table(spark, tables_dir, "landed_files")
+    return raw_zone.read_landed_files(files).drop("landed_at")
+
+
+def process_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed ticks from raw-zone files; unreadable fragments go to a
+    quarantine folder and the ticks to a fresh processed table."""
+    ensure_utc(spark)
+    files = read_table(spark, tables_dir, "landed_files")
+    quarantine = fresh_location(spark, "quarantine")
+    raw_zone.leftover_fragments(files).select("file_id", "fragment").write.mode(
+        "overwrite").parquet(quarantine)
+    records = raw_zone.read_landed_files(files)
+    out = fresh_location(spark, "processed")
+    etl.process_quotes(records, out)
+    return lake.read_processed(spark, out)
+
+
+def quarantine_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bad messages, written to an errors folder and read back."""
+    msgs = read_table(spark, tables_dir, "quote_messages")
+    _, bad = messages.quarantine_records(msgs)
+    errors = fresh_location(spark, "errors")
+    bad.write.mode("overwrite").parquet(errors)
+    return spark.read.parquet(errors)
+
+
+def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return messages.encode_messages(raw_quotes(spark, tables_dir))
+
+
+def publish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    msgs = messages.encode_messages(raw_quotes(spark, tables_dir))
+    target = fresh_location(spark, "messages")
+    sent = messages.publish_messages(msgs, target)
+    return spark.createDataFrame([(sent,)], "sent bigint")
+
+
+def write_raw_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = fresh_location(spark, "raw")
+    raw_zone.write_raw_zone(raw_quotes(spark, tables_dir), out)
+    return raw_zone.raw_zone_folder_counts(spark, out)
