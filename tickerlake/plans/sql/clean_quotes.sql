@@ -1,16 +1,10 @@
 -- Clean ticks: typed, normalised, checked and deduplicated raw quotes with
 -- calendar columns (DuckDB dialect).  NaN checks use isfinite, which DuckDB
--- evaluates correctly inside pushed-down Parquet filters.  Half-up rounding of a double is written
--- as a decimal round of its value to 12 places.
+-- evaluates correctly inside pushed-down Parquet filters.
 WITH typed AS (
     SELECT
         upper(trim(ticker)) AS ticker,
-        CASE
-            WHEN regexp_full_match(timestamp,
-                 '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?([+-]\d{2}:\d{2}|Z)')
-            THEN timezone('UTC', try_strptime(replace(timestamp, 'Z', '+00:00'),
-                 ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']))
-        END AS ts,
+        {parsed_event_time} AS ts,
         open, high, low, close, volume, market_cap, pe_ratio, sector, industry,
         fifty_two_week_high, fifty_two_week_low, moving_avg_50, moving_avg_200,
         source, pipeline_version, landed_at

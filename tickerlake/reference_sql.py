@@ -13,7 +13,7 @@ import re
 from pathlib import Path
 
 _ROOT = Path(__file__).parent
-_FOLDERS = [_ROOT / "operators" / "sql", _ROOT / "plans" / "sql", _ROOT / "sources" / "sql"]
+_FOLDERS = [_ROOT / n / "sql" for n in ("operators", "plans", "sources", "streaming")]
 _TOKEN = re.compile(r"\{([a-z_0-9]+)\}")
 
 
