@@ -28,13 +28,37 @@ def exact_decimal(col: Column | str, decimal_type: str = PRICE_DECIMAL) -> Colum
     return F.when(~F.isnan(c), c.try_cast(decimal_type))
 
 
+# Prices below this bound are summed as exact whole numbers of 1e-8 in a
+# long (30 of them stay far below the long range); larger ones, which no
+# listed price reaches, are summed as decimals.
+_UNIT_SCALE = 10**8
+_LONG_PRICE_BOUND = 1e8
+
+
 def window_mean_half_up(col: Column | str, window: WindowSpec, places: int) -> Column:
     """Exact mean of a price over a small row frame, rounded half up, as double.
 
-    Frames hold at most a few dozen rows, so the decimal average (scale 12)
-    is exact enough that no tie is created or lost.
+    Spark recomputes a sliding row frame for every row, so the sums run on
+    longs: each price is taken as its decimal text at 8 places and counted
+    in units of 1e-8; ``(2 * sum + n * 10^(8-places)) div (2 * n *
+    10^(8-places))`` is then the mean rounded half up.  Frames holding a
+    price of 1e8 or more fall back to decimal arithmetic.  Values must not be
+    negative (cleaned prices are positive).
     """
-    return F.round(F.avg(exact_decimal(col)).over(window), places).cast("double")
+    c = F.col(col) if isinstance(col, str) else col
+    small = F.abs(c) < _LONG_PRICE_BOUND
+    units = F.when(small, (c.try_cast("decimal(18,8)") * F.lit(_UNIT_SCALE)).cast("long"))
+    large = F.when(~small, exact_decimal(c))
+    n = F.count(exact_decimal(c)).over(window)
+    unit_sum = F.sum(units).over(window)
+    large_sum = F.sum(large).over(window)
+    step = 10 ** (8 - places)
+    from_units = F.call_function(
+        "div", unit_sum * 2 + n * step, n * (2 * step)
+    ).cast("double") / F.lit(float(10**places))
+    total = F.coalesce(unit_sum, F.lit(0)).cast("decimal(38,8)") / F.lit(_UNIT_SCALE) + large_sum
+    from_decimal = F.round(total / n, places).cast("double")
+    return F.when(n > 0, F.when(large_sum.isNull(), from_units).otherwise(from_decimal))
 
 
 def mean_half_up(total: Column, n: Column, places: int) -> Column:

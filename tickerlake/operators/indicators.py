@@ -124,11 +124,12 @@ def derived_columns(df: DataFrame) -> DataFrame:
     return df
 
 
-def with_indicators(clean: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
+def with_indicators(clean: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """Clean ticks with every indicator column (and ``prev_close``) added.
 
     The windows run per (ticker, time bucket) with edge rows recomputed, so a
-    hot ticker is spread over many tasks; see ``operators.rolling``.
+    hot ticker is spread over many tasks; see ``operators.rolling``.  Without
+    ``bucket_seconds`` the width is estimated from ``clean``.
     """
     windowed = bucketed_sequence_windows(
         clean, "ticker", "timestamp", LOOKBACK, window_columns, bucket_seconds
@@ -136,7 +137,7 @@ def with_indicators(clean: DataFrame, bucket_seconds: int = 86_400) -> DataFrame
     return derived_columns(windowed)
 
 
-def compute_indicators(clean: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
+def compute_indicators(clean: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """Key columns plus the 14 indicator and risk columns."""
     return with_indicators(clean, bucket_seconds).select(
         "ticker", "timestamp", *INDICATOR_COLUMNS

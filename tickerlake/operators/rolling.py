@@ -13,6 +13,15 @@ the full frame of every such row, because the rows just before a bucket start
 are the last rows of the previous buckets, so its windows over the plain key
 are exact.  The two branches share one shuffle of the data (Spark reuses the
 exchange), and the extra work grows with the number of buckets, not rows.
+
+The bucket width decides the split.  ``bucket_width_seconds`` sizes it from
+two numbers, the row count of the busiest key and the time span, so the
+busiest key gets about ``rows_per_bucket`` rows per bucket: a small table
+keeps each key in one bucket (no edge work at all), while a key holding a
+third of a huge table is cut into many task-sized pieces.  Any key is then
+either split the same way or small enough that recomputing its edge rows
+in one task is cheap (at most ``2 * lookback / rows_per_bucket`` of the
+busiest key).
 """
 
 from __future__ import annotations
@@ -29,6 +38,40 @@ _POS = "_seq_pos"
 _SIZE = "_seq_size"
 
 
+DEFAULT_ROWS_PER_BUCKET = 1_000_000
+MIN_BUCKET_SECONDS = 60
+
+
+def bucket_width_seconds(
+    busiest_key_rows: int | None,
+    span_seconds: float | None,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    min_seconds: int = MIN_BUCKET_SECONDS,
+) -> int:
+    """Bucket width giving the busiest key about ``rows_per_bucket`` rows
+    per bucket (at least ``min_seconds``; the whole span when it is small)."""
+    if not busiest_key_rows or not span_seconds or span_seconds <= 0:
+        return max(min_seconds, 86_400)
+    width = span_seconds * rows_per_bucket / busiest_key_rows
+    return int(max(min_seconds, min(width, span_seconds + 1)) + 1)
+
+
+def estimate_bucket_seconds(
+    df: DataFrame, key: str, order: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> int:
+    """Width for ``df`` from one small aggregate (a single row reaches the
+    driver): the busiest key's row count and the span of ``order``."""
+    row = (
+        df.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("lo"), F.max(order).alias("hi"))
+        .agg(F.max("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+        .first()
+    )
+    if row is None or row["lo"] is None:
+        return bucket_width_seconds(None, None, rows_per_bucket)
+    return bucket_width_seconds(row["n"], (row["hi"] - row["lo"]).total_seconds(), rows_per_bucket)
+
+
 def time_bucket(ts: Column | str, bucket_seconds: int) -> Column:
     """Index of the fixed-width UTC interval holding a timestamp."""
     col = F.col(ts) if isinstance(ts, str) else ts
@@ -41,7 +84,7 @@ def bucketed_sequence_windows(
     order: str,
     lookback: int,
     build: ColumnBuilder,
-    bucket_seconds: int = 86_400,
+    bucket_seconds: int | None = None,
 ) -> DataFrame:
     """Add the window columns made by ``build`` per ``key`` in ``order``.
 
@@ -49,11 +92,13 @@ def bucketed_sequence_windows(
     ``Window.partitionBy(*partition_cols).orderBy(order)`` whose frames reach
     at most ``lookback`` rows back and never forward.  ``order`` must be
     unique within a key.  ``bucket_seconds`` only changes how work is split,
-    never the result: pick it so one key's bucket fits a task comfortably and
-    holds many more rows than ``lookback``.
+    never the result; when omitted it is estimated from ``df`` with
+    ``estimate_bucket_seconds`` (one small extra job).
     """
     if lookback < 1:
         return df.withColumns(build([key]))
+    if bucket_seconds is None:
+        bucket_seconds = estimate_bucket_seconds(df, key, order)
     base_cols = df.columns
     parts = [key, _BUCKET]
     w_bucket = Window.partitionBy(*parts).orderBy(order)

@@ -8,13 +8,16 @@ while that action runs instead of by rescanning the data.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.functions import normalize_ticker_col
 from tickerlake.operators.cleaning import clean_quotes
 from tickerlake.operators.indicators import with_indicators
+from tickerlake.operators.rolling import DEFAULT_ROWS_PER_BUCKET, bucket_width_seconds
 from tickerlake.schemas import PROCESSED_FIELDS, PROCESSED_PARTITION_COLUMNS
 from tickerlake.sources.lake import write_processed
 
@@ -28,9 +31,40 @@ def select_processed(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(n).cast(t).alias(n) for n, t in PROCESSED_FIELDS])
 
 
-def processed_ticks(raw: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
-    """Raw quotes to processed ticks (lazy; nothing is filtered by date, so
-    every month's ticks feed the rolling frames)."""
+def raw_bucket_seconds(raw: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
+    """Bucket width for the rolling windows, estimated from the raw quotes.
+
+    Reads only the ticker and event-time text: the busiest normalised
+    ticker's row count and the span between the smallest and largest
+    ISO-8601 texts (compared as text, which orders them to within a day;
+    enough for sizing).  One row reaches the driver.
+    """
+    text = F.col("timestamp")
+    iso = text.rlike(r"^\d{4}-\d{2}-\d{2}T")
+    row = (
+        raw.select(normalize_ticker_col("ticker").alias("ticker"),
+                   F.when(iso, F.substring(text, 1, 19)).alias("t"))
+        .groupBy("ticker")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("t").alias("lo"), F.max("t").alias("hi"))
+        .agg(F.max("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+        .first()
+    )
+    if row is None or row["lo"] is None:
+        return bucket_width_seconds(None, None, rows_per_bucket)
+    try:
+        lo, hi = dt.datetime.fromisoformat(row["lo"]), dt.datetime.fromisoformat(row["hi"])
+    except ValueError:
+        return bucket_width_seconds(None, None, rows_per_bucket)
+    span = (hi - lo).total_seconds() + 86_400
+    return bucket_width_seconds(row["n"], span, rows_per_bucket)
+
+
+def processed_ticks(raw: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
+    """Raw quotes to processed ticks (lazy apart from the bucket-width
+    estimate; nothing is filtered by date, so every month's ticks feed the
+    rolling frames)."""
+    if bucket_seconds is None:
+        bucket_seconds = raw_bucket_seconds(raw)
     return select_processed(with_indicators(clean_quotes(raw), bucket_seconds))
 
 
@@ -43,12 +77,14 @@ class StageCounts:
     rows_written: int
 
 
-def observed_processed_ticks(raw: DataFrame, bucket_seconds: int = 86_400):
+def observed_processed_ticks(raw: DataFrame, bucket_seconds: int | None = None):
     """Processed ticks plus three observations filled when an action runs.
 
     The observations sit before the shuffles, on plan parts Spark runs once,
     so they count rows exactly once.
     """
+    if bucket_seconds is None:
+        bucket_seconds = raw_bucket_seconds(raw)
     loaded, kept, written = Observation("loaded"), Observation("kept"), Observation("written")
     raw_o = raw.observe(loaded, F.count(F.lit(1)).alias("n"))
     clean = clean_quotes(raw_o).observe(kept, F.count(F.lit(1)).alias("n"))
@@ -61,7 +97,7 @@ def process_quotes(
     raw: DataFrame,
     output_path: str,
     mode: str = "overwrite",
-    bucket_seconds: int = 86_400,
+    bucket_seconds: int | None = None,
     max_records_per_file: int = 5_000_000,
 ) -> StageCounts:
     """Run the ETL over ``raw`` and write the processed table to ``output_path``.

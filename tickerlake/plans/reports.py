@@ -205,7 +205,7 @@ def trend_signals(ticks: DataFrame, year: int) -> DataFrame:
     )
 
 
-def golden_cross(ticks: DataFrame, year: int, bucket_seconds: int = 86_400) -> DataFrame:
+def golden_cross(ticks: DataFrame, year: int, bucket_seconds: int | None = None) -> DataFrame:
     """Ticks where ma_7 rises above ma_30: ma_7 > ma_30 now, and the ticker's
     previous tick (in any year) had ma_7 <= ma_30.
 
