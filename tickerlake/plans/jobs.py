@@ -92,11 +92,13 @@ def check_quote_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- indicators -----------------------------------------------------------
 
 def _clean_with_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return indicators.with_indicators(clean_quotes(spark, tables_dir))
+    raw = raw_quotes(spark, tables_dir)
+    return indicators.with_indicators(cleaning.clean_quotes(raw), etl.raw_bucket_seconds(raw))
 
 
 def compute_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return indicators.compute_indicators(clean_quotes(spark, tables_dir))
+    raw = raw_quotes(spark, tables_dir)
+    return indicators.compute_indicators(cleaning.clean_quotes(raw), etl.raw_bucket_seconds(raw))
 
 
 def _indicator_view(spark, tables_dir, *cols: str) -> DataFrame:
@@ -252,7 +254,9 @@ def trend_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def golden_cross(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.golden_cross(processed(spark, tables_dir), REPORT_YEAR)
+    raw = raw_quotes(spark, tables_dir)
+    width = etl.raw_bucket_seconds(raw)
+    return reports.golden_cross(etl.processed_ticks(raw, width), REPORT_YEAR, width)
 
 
 def top_volume_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:

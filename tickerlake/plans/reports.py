@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions import exact_decimal, mean_half_up
 from tickerlake.functions.rounding import COUNT_DECIMAL
-from tickerlake.operators.rolling import bucketed_sequence_windows
+from tickerlake.operators.rolling import bucketed_sequence_windows, estimate_bucket_seconds
 
 
 def _in_year(year: int) -> Column:
@@ -237,6 +237,8 @@ def golden_cross(ticks: DataFrame, year: int, bucket_seconds: int | None = None)
         w = Window.partitionBy(*parts).orderBy("timestamp")
         return {"prev_ma_7": F.lag("ma_7").over(w), "prev_ma_30": F.lag("ma_30").over(w)}
 
+    if bucket_seconds is None:
+        bucket_seconds = estimate_bucket_seconds(this_year, "ticker", "timestamp")
     lagged = bucketed_sequence_windows(seq, "ticker", "timestamp", 1, prev_means, bucket_seconds)
     return lagged.where(
         F.col("_in_year")
