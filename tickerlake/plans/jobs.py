@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.operators import cleaning, indicators, monitoring, quotes
 from tickerlake.plans import etl, reports
+from tickerlake.schemas import LANDED_QUOTE_SCHEMA
 from tickerlake.session import ensure_utc, fresh_location, read_table
 from tickerlake.sources import lake, messages, raw_zone
 
@@ -23,9 +24,9 @@ REPORT_DAY = "2026-01-15"
 
 
 def raw_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed raw quotes table."""
+    """The landed raw quotes table, read with the declared raw schema."""
     ensure_utc(spark)
-    return read_table(spark, tables_dir, "quotes_raw")
+    return read_table(spark, tables_dir, "quotes_raw", LANDED_QUOTE_SCHEMA)
 
 
 def processed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,6 +56,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one input table stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+def read_table(spark: SparkSession, tables_dir: str, name: str, schema=None) -> DataFrame:
+    """Read one input table stored as ``<tables_dir>/<name>.parquet``, with
+    a declared schema when one is given."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(os.path.join(tables_dir, f"{name}.parquet"))

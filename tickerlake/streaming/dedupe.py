@@ -23,7 +23,9 @@ VALUE_COLUMNS = [c for c in RAW_QUOTE_COLUMNS if c not in KEYS] + ["landed_at"]
 
 
 def first_arrival_order():
-    """Ascending key: earliest landed_at, highest volume, highest close."""
+    """Ascending key: earliest landed_at, highest volume, highest close; the
+    remaining fields, nulls first, only make exact ties deterministic."""
+    rest = [c for c in VALUE_COLUMNS if c not in ("landed_at", "volume", "close")]
     return F.struct(
         F.col("landed_at"),
         F.col("volume").isNull(),
@@ -31,6 +33,7 @@ def first_arrival_order():
         F.col("close").isNull(),
         ~F.isnan("close"),
         -F.col("close"),
+        *[F.col(c) for c in rest],
     )
 
 
