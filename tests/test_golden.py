@@ -52,3 +52,20 @@ def test_sample_record(spark):
     assert r.price_change is None and r.price_change_pct is None
     assert r.volatility_7d is None and r.value_at_risk_1d is None
     assert r.risk_tier == "HIGH"
+
+
+def test_single_indicator_operators_match_combined(spark):
+    from tickerlake.operators import indicators as ind
+    from tickerlake.operators.cleaning import clean_quotes
+
+    rows = series([g[0] for g in GOLDEN], [g[1] for g in GOLDEN])
+    clean = clean_quotes(raw_frame(spark, rows))
+    one = ind.add_risk(ind.add_volatility_7d(ind.add_vol_ma_7(ind.moving_average(
+        ind.add_price_change(clean, 120), rows=30, bucket_seconds=120), 120), 120))
+    got = {r.timestamp: r for r in one.collect()}
+    want = {r.timestamp: r for r in ind.with_indicators(clean, 120).collect()}
+    for ts, w in want.items():
+        g = got[ts]
+        assert (g.price_change_pct, g.ma_30, g.vol_ma_7, g.volatility_7d, g.value_at_risk_1d,
+                g.risk_tier) == (w.price_change_pct, w.ma_30, w.vol_ma_7, w.volatility_7d,
+                                 w.value_at_risk_1d, w.risk_tier)

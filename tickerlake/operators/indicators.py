@@ -142,3 +142,67 @@ def compute_indicators(clean: DataFrame, bucket_seconds: int | None = None) -> D
     return with_indicators(clean, bucket_seconds).select(
         "ticker", "timestamp", *INDICATOR_COLUMNS
     )
+
+
+# ---- one indicator at a time ------------------------------------------------
+# Each function below adds one indicator to clean ticks (ticker, timestamp,
+# close, volume, ...).  They use the same skew-safe windows as the combined
+# pass; computing several at once with ``with_indicators`` shares one shuffle.
+
+
+def _add_windowed(df: DataFrame, name: str, make, lookback: int,
+                  bucket_seconds: int | None) -> DataFrame:
+    return bucketed_sequence_windows(
+        df, "ticker", "timestamp", lookback, lambda parts: {name: make(parts)}, bucket_seconds)
+
+
+def add_prev_close(df: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
+    """``prev_close``: the previous tick's close (null on a ticker's first)."""
+    return _add_windowed(df, "prev_close",
+                         lambda p: F.lag("close", 1).over(_frames(p)[0]), 1, bucket_seconds)
+
+
+def moving_average(df: DataFrame, column: str = "close", rows: int = 7, places: int = 2,
+                   name: str | None = None, bucket_seconds: int | None = None) -> DataFrame:
+    """Exact mean of ``column`` over the tick and up to ``rows - 1`` before it,
+    rounded half up to ``places`` (``ma_7``, ``ma_14``, ``ma_30``)."""
+    out = name or f"ma_{rows}"
+
+    def make(parts):
+        w = Window.partitionBy(*parts).orderBy("timestamp").rowsBetween(-(rows - 1), 0)
+        return window_mean_half_up(column, w, places)
+
+    return _add_windowed(df, out, make, rows - 1, bucket_seconds)
+
+
+def add_vol_ma_7(df: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
+    """``vol_ma_7``: mean volume over 7 ticks, rounded to 0 places."""
+    return _add_windowed(df, "vol_ma_7",
+                         lambda p: F.round(F.avg("volume").over(_frames(p)[1]), 0), 6,
+                         bucket_seconds)
+
+
+def add_volatility_7d(df: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
+    """``volatility_7d``: sample standard deviation of close over 7 ticks, 4
+    places (null for a single tick)."""
+    return _add_windowed(df, "volatility_7d",
+                         lambda p: F.round(F.stddev_samp("close").over(_frames(p)[1]), 4), 6,
+                         bucket_seconds)
+
+
+def add_price_change(df: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
+    """``price_change`` and ``price_change_pct`` against the previous tick."""
+    out = add_prev_close(df, bucket_seconds).withColumn("price_change", price_change())
+    return out.withColumn("price_change_pct", price_change_pct())
+
+
+def add_intraday_range(df: DataFrame) -> DataFrame:
+    """``intraday_range`` and ``intraday_range_pct`` (row-level, no window)."""
+    out = df.withColumn("intraday_range", intraday_range())
+    return out.withColumn("intraday_range_pct", intraday_range_pct())
+
+
+def add_risk(df: DataFrame) -> DataFrame:
+    """``value_at_risk_1d`` and ``risk_tier`` from ``close`` and
+    ``volatility_7d``."""
+    return df.withColumns({"value_at_risk_1d": value_at_risk_1d(), "risk_tier": risk_tier()})
