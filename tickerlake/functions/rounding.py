@@ -35,30 +35,49 @@ _UNIT_SCALE = 10**8
 _LONG_PRICE_BOUND = 1e8
 
 
-def window_mean_half_up(col: Column | str, window: WindowSpec, places: int) -> Column:
-    """Exact mean of a price over a small row frame, rounded half up, as double.
-
-    Spark recomputes a sliding row frame for every row, so the sums run on
-    longs: each price is taken as its decimal text at 8 places and counted
-    in units of 1e-8; ``(2 * sum + n * 10^(8-places)) div (2 * n *
-    10^(8-places))`` is then the mean rounded half up.  Frames holding a
-    price of 1e8 or more fall back to decimal arithmetic.  Values must not be
-    negative (cleaned prices are positive).
-    """
+def price_units(col: Column | str) -> Column:
+    """A price as a whole number of 1e-8 (its decimal text at 8 places), for
+    prices below 1e8; null otherwise."""
     c = F.col(col) if isinstance(col, str) else col
     small = F.abs(c) < _LONG_PRICE_BOUND
-    units = F.when(small, (c.try_cast("decimal(18,8)") * F.lit(_UNIT_SCALE)).cast("long"))
-    large = F.when(~small, exact_decimal(c))
-    n = F.count(exact_decimal(c)).over(window)
-    unit_sum = F.sum(units).over(window)
-    large_sum = F.sum(large).over(window)
+    return F.when(small, (c.try_cast("decimal(18,8)") * F.lit(_UNIT_SCALE)).cast("long"))
+
+
+def large_price(col: Column | str) -> Column:
+    """A price of 1e8 or more as a decimal; null otherwise."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(F.abs(c) >= _LONG_PRICE_BOUND, exact_decimal(c))
+
+
+def half_up_from_sums(unit_sum: Column, large_sum: Column, large_n: Column, n: Column,
+                      places: int) -> Column:
+    """Mean of ``n`` prices rounded half up, from the sum of their units and
+    the sum (and count) of the large ones.  Values must not be negative."""
     step = 10 ** (8 - places)
     from_units = F.call_function(
         "div", unit_sum * 2 + n * step, n * (2 * step)
     ).cast("double") / F.lit(float(10**places))
     total = F.coalesce(unit_sum, F.lit(0)).cast("decimal(38,8)") / F.lit(_UNIT_SCALE) + large_sum
     from_decimal = F.round(total / n, places).cast("double")
-    return F.when(n > 0, F.when(large_sum.isNull(), from_units).otherwise(from_decimal))
+    return F.when(n > 0, F.when(F.coalesce(large_n, F.lit(0)) == 0, from_units)
+                  .otherwise(from_decimal))
+
+
+def window_mean_half_up(col: Column | str, window: WindowSpec, places: int) -> Column:
+    """Exact mean of a price over a small row frame, rounded half up, as double.
+
+    The sums run on longs: each price is taken as its decimal text at 8 places
+    and counted in units of 1e-8; ``(2 * sum + n * 10^(8-places)) div (2 * n *
+    10^(8-places))`` is then the mean rounded half up.  Frames holding a
+    price of 1e8 or more fall back to decimal arithmetic.  Values must not be
+    negative (cleaned prices are positive).  For long frames prefer
+    ``running_mean_columns``, which costs O(1) per row.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    n = F.count(exact_decimal(c)).over(window)
+    large = large_price(c)
+    return half_up_from_sums(F.sum(price_units(c)).over(window), F.sum(large).over(window),
+                             F.count(large).over(window), n, places)
 
 
 def mean_half_up(total: Column, n: Column, places: int) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions import window_mean_half_up
+from tickerlake.functions.rounding import half_up_from_sums, large_price, price_units
 from tickerlake.operators.rolling import bucketed_sequence_windows
 
 # Largest frame (30 rows) reaches 29 rows back; lag needs 1.
@@ -40,20 +41,48 @@ def window_columns(parts: list[str]) -> dict[str, Column]:
     """The window-based columns, defined over ``parts`` ordered by time.
 
     Moving averages use the exact decimal mean rounded half up, so 100.00 and
-    100.01 average to 100.01 on every engine.  ``volatility_7d`` is the sample
-    standard deviation of the close price (null for a one-row frame).
+    100.01 average to 100.01 on every engine.  They are computed from running
+    sums (``running_means``), so a 30-tick mean costs the same as a 7-tick
+    one.  ``volatility_7d`` is the sample standard deviation of the close
+    price (null for a one-row frame).
     """
-    w, w7, w14, w30 = _frames(parts)
+    w, w7, _, _ = _frames(parts)
     return {
         "prev_close": F.lag("close", 1).over(w),
-        "ma_7": window_mean_half_up("close", w7, 2),
-        "ma_14": window_mean_half_up("close", w14, 2),
-        "ma_30": window_mean_half_up("close", w30, 2),
+        **running_means(parts, {"ma_7": 7, "ma_14": 14, "ma_30": 30}),
         "vol_ma_7": F.round(F.avg("volume").over(w7), 0),
         "volatility_7d": F.round(F.stddev_samp("close").over(w7), 4),
     }
 
 
+def running_means(parts: list[str], frames: dict[str, int], column: str = "close",
+                  places: int = 2) -> dict[str, Column]:
+    """Exact half-up means of ``column`` over the last N rows, for each
+    ``name: N`` in ``frames``, from running sums.
+
+    A running (unbounded-preceding) sum is updated once per row; the sum of
+    the last N rows is the running sum minus its value N rows back.  Prices
+    are summed as whole units of 1e-8 in longs (large prices as decimals), so
+    the difference is exact.  Returns columns for ``withColumns``; the running
+    sums are defined inside, so Spark computes them in a first window pass
+    and the differences in a second over the same sorted data.
+    """
+    w = Window.partitionBy(*parts).orderBy("timestamp")
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    units = F.sum(price_units(column)).over(running)
+    large = F.sum(large_price(column)).over(running)
+    large_n = F.count(large_price(column)).over(running)
+    rows = F.row_number().over(w)
+    out = {}
+    for name, n in frames.items():
+        frame_units = units - F.coalesce(F.lag(units, n).over(w), F.lit(0))
+        frame_large = large - F.coalesce(F.lag(large, n).over(w), F.lit(0))
+        frame_large_n = large_n - F.coalesce(F.lag(large_n, n).over(w), F.lit(0))
+        count = F.least(rows, F.lit(n))
+        out[name] = half_up_from_sums(frame_units, frame_large, frame_large_n, count, places)
+    return out
+
+
 def price_change() -> Column:
     """Close minus the previous tick's close, not rounded."""
     return F.col("close") - F.col("prev_close")
