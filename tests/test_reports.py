@@ -41,7 +41,7 @@ def test_weekly_returns_groups_iso_week_across_years(spark):
     r = out[0]
     assert (r.week_year, r.week_of_year, r.week_open, r.week_close) == (2026, 1, 100.0, 110.0)
     assert abs(r.weekly_return_pct - 10.0) < 1e-9
-    # The report as originally written pairs the ISO week with the calendar year.
+    # The per-tick weekly report pairs the ISO week with the calendar year.
     assert reports.weekly_ticks(ticks, 2026).count() == 1
 
 

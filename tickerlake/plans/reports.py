@@ -32,8 +32,9 @@ def _in_year(year: int) -> Column:
 
 def latest_price_groups(ticks: DataFrame, year: int, month: int) -> DataFrame:
     """Newest time per distinct (ticker, close, change, tier, sector) in a
-    month: the latest-price report as originally written, which groups by
-    price and so returns nearly one row per tick."""
+    month: the grouped form of the latest-price report.  Grouping by price
+    returns nearly one row per tick; ``latest_price`` gives one row per
+    ticker."""
     return (
         ticks.where(_in_year(year) & (F.col("month") == month))
         .groupBy("ticker", "close", "price_change_pct", "risk_tier", "sector")
@@ -305,9 +306,10 @@ def week_open_close(ticks: DataFrame, year: int) -> DataFrame:
 
 
 def weekly_ticks(ticks: DataFrame, year: int) -> DataFrame:
-    """The weekly report as originally written: it groups by the tick's own
+    """The per-tick form of the weekly report: groups include the tick's own
     close and timestamp, so every tick is its own row (low = high = close),
-    with its week's first and last close attached."""
+    with its ticker-week's first and last close attached (ISO week paired
+    with the calendar year).  ``weekly_returns`` gives one row per week."""
     keys = ["ticker", "year", "week_of_year"]
     rows = (
         ticks.where(_in_year(year))
