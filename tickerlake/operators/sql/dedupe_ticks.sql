@@ -18,6 +18,7 @@ ranked AS (
 )
 SELECT ticker_n AS ticker, ts AS "timestamp", open, high, low, close, volume, market_cap,
        pe_ratio, sector, industry, fifty_two_week_high, fifty_two_week_low, moving_avg_50,
-       moving_avg_200, source, pipeline_version, above_50ma, position_in_52w_range, landed_at
+       moving_avg_200, source, pipeline_version, above_50ma, position_in_52w_range,
+       timezone('UTC', landed_at) AS landed_at
 FROM ranked
 WHERE rn = 1

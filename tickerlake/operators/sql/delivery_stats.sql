@@ -5,7 +5,7 @@ WITH b AS (
     FROM delivery_outcomes
     GROUP BY batch_id
 )
-SELECT batch_id, first_sent_at, records, sent, failed,
+SELECT batch_id, timezone('UTC', first_sent_at) AS first_sent_at, records, sent, failed,
        CAST(sum(sent) OVER w AS BIGINT) AS total_sent,
        CAST(sum(failed) OVER w AS BIGINT) AS total_failed
 FROM b

@@ -1,5 +1,5 @@
 -- Every bar with its profile fields, defaults for missing values.
-SELECT b.ticker, b.bar_time, b.open, b.high, b.low, b.close, b.volume,
+SELECT b.ticker, timezone('UTC', b.bar_time) AS bar_time, b.open, b.high, b.low, b.close, b.volume,
        coalesce(p.market_cap, 0) AS market_cap, coalesce(p.pe_ratio, 0) AS pe_ratio,
        coalesce(p.sector, 'Unknown') AS sector, coalesce(p.industry, 'Unknown') AS industry,
        coalesce(p.fifty_two_week_high, 0) AS fifty_two_week_high,

@@ -1,6 +1,6 @@
 -- Most recent bar per ticker: newest time, then highest volume, then highest
 -- valid close.
-SELECT ticker, bar_time, open, high, low, close, volume FROM (
+SELECT ticker, timezone('UTC', bar_time) AS bar_time, open, high, low, close, volume FROM (
     SELECT *, row_number() OVER (
         PARTITION BY ticker
         ORDER BY bar_time DESC, volume DESC NULLS LAST,

@@ -18,7 +18,8 @@ runs AS (
     FROM sums a
     WHERE a.s > a.threshold
 )
-SELECT alarm, to_timestamp(k * p) AS period_start, to_timestamp((k + 1) * p) AS period_end,
+SELECT alarm, timezone('UTC', to_timestamp(k * p)) AS period_start,
+       timezone('UTC', to_timestamp((k + 1) * p)) AS period_end,
        CAST(s AS BIGINT) AS period_sum
 FROM runs
 WHERE breaches = n

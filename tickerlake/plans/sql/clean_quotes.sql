@@ -35,7 +35,7 @@ SELECT
     array_to_string(list_transform(string_split(lower(sector), ' '),
                     lambda w: upper(w[1:1]) || w[2:]), ' ') AS sector,
     industry, fifty_two_week_high, fifty_two_week_low, moving_avg_50, moving_avg_200,
-    source, pipeline_version, landed_at,
+    source, pipeline_version, timezone('UTC', landed_at) AS landed_at,
     CAST(ts AS DATE) AS date,
     CAST(year(ts) AS INTEGER) AS year,
     CAST(month(ts) AS INTEGER) AS month,

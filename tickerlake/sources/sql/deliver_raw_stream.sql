@@ -2,7 +2,7 @@
 WITH m AS (
 {message_status}
 )
-SELECT seq_no, partition_key, arrival_ts,
+SELECT seq_no, partition_key, timezone('UTC', arrival_ts) AS arrival_ts,
        strftime(timezone('UTC', arrival_ts), '%Y') AS year,
        strftime(timezone('UTC', arrival_ts), '%m') AS month,
        strftime(timezone('UTC', arrival_ts), '%d') AS day,

@@ -2,4 +2,4 @@
 WITH m AS (
 {message_status}
 )
-SELECT seq_no, arrival_ts, partition_key, data, reason FROM m WHERE reason IS NOT NULL
+SELECT seq_no, timezone('UTC', arrival_ts) AS arrival_ts, partition_key, data, reason FROM m WHERE reason IS NOT NULL
