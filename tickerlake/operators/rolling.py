@@ -126,7 +126,3 @@ def bucketed_sequence_windows(
     )
     return inner.unionByName(heads)
 
-
-def sequence_windows(df: DataFrame, key: str, build: ColumnBuilder) -> DataFrame:
-    """Plain per-key windows (one task per key); for small or bounded keys."""
-    return df.withColumns(build([key]))

@@ -18,7 +18,7 @@ from tickerlake.functions import normalize_ticker_col
 from tickerlake.operators.cleaning import clean_quotes
 from tickerlake.operators.indicators import with_indicators
 from tickerlake.operators.rolling import DEFAULT_ROWS_PER_BUCKET, bucket_width_seconds
-from tickerlake.schemas import PROCESSED_FIELDS, PROCESSED_PARTITION_COLUMNS
+from tickerlake.schemas import PROCESSED_FIELDS
 from tickerlake.sources.lake import write_processed
 
 
@@ -123,5 +123,3 @@ def stage_counts_frame(spark: SparkSession, counts: StageCounts) -> DataFrame:
         "rows_loaded bigint, rows_after_quality bigint, rows_written bigint",
     )
 
-
-PARTITION_COLUMNS = PROCESSED_PARTITION_COLUMNS

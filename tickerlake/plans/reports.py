@@ -21,7 +21,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.functions import exact_decimal, mean_half_up
+from tickerlake.functions import (
+    exact_decimal,
+    grouped_integer_mean_half_up,
+    grouped_mean_half_up,
+    mean_half_up,
+)
 from tickerlake.functions.rounding import COUNT_DECIMAL
 from tickerlake.operators.rolling import bucketed_sequence_windows, estimate_bucket_seconds
 
@@ -137,18 +142,14 @@ def sector_summary_approx(ticks: DataFrame, year: int, rsd: float = 0.01) -> Dat
     One aggregation level only: the sketch merges map-side, so no
     (sector, ticker) intermediate is built.  The means stay exact.
     """
-    vol = F.col("volatility_7d")
     return (
         ticks.where(_in_year(year))
         .groupBy("sector")
         .agg(
             F.approx_count_distinct("ticker", rsd).alias("num_stocks"),
-            mean_half_up(F.sum(F.col("volume").cast(COUNT_DECIMAL)), F.count("volume"), 0)
-            .alias("avg_volume"),
-            mean_half_up(F.sum(exact_decimal("close")), F.count(exact_decimal("close")), 2)
-            .alias("avg_price"),
-            mean_half_up(F.sum(exact_decimal(vol)), F.count(exact_decimal(vol)), 4)
-            .alias("avg_volatility"),
+            grouped_integer_mean_half_up("volume").alias("avg_volume"),
+            grouped_mean_half_up("close", 2).alias("avg_price"),
+            grouped_mean_half_up("volatility_7d", 4).alias("avg_volatility"),
         )
         .orderBy(F.col("avg_volatility").desc_nulls_last())
     )
@@ -157,15 +158,12 @@ def sector_summary_approx(ticks: DataFrame, year: int, rsd: float = 0.01) -> Dat
 def portfolio_risk(ticks: DataFrame, year: int) -> DataFrame:
     """Per (ticker, sector, risk tier): exact mean price and volatility, worst
     one-tick value at risk and tick count, most volatile first."""
-    vol = F.col("volatility_7d")
     return (
         ticks.where(_in_year(year))
         .groupBy("ticker", "sector", "risk_tier")
         .agg(
-            mean_half_up(F.sum(exact_decimal("close")), F.count(exact_decimal("close")), 2)
-            .alias("avg_price"),
-            mean_half_up(F.sum(exact_decimal(vol)), F.count(exact_decimal(vol)), 4)
-            .alias("avg_volatility"),
+            grouped_mean_half_up("close", 2).alias("avg_price"),
+            grouped_mean_half_up("volatility_7d", 4).alias("avg_volatility"),
             F.round(F.max("value_at_risk_1d"), 2).alias("max_var_1d"),
             F.count(F.lit(1)).alias("data_points"),
         )
