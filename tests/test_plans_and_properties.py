@@ -59,3 +59,16 @@ def test_reports_read_only_needed_columns(spark, data_root, scratch):
     plan = plan_text(risk)
     schema = plan[plan.index("ReadSchema: struct<"):].split(">")[0]
     assert "industry" not in schema and "ma_14" not in schema
+
+
+def test_dimension_joins_broadcast_after_size_check(spark, data_root):
+    from tickerlake.operators import joins, quotes
+
+    folder = os.path.join(data_root, "sf0.001")
+    bars = read_table(spark, folder, "bars")
+    profiles = read_table(spark, folder, "profiles")
+    out = quotes.enrich_with_profile(bars, profiles)
+    out.collect()
+    assert "BroadcastHashJoin" in plan_text(out)
+    forced = joins.join_small(bars, profiles.select("ticker"), "ticker", "left_semi", max_rows=0)
+    assert forced.count() == quotes.filter_watchlist(bars, profiles.select("ticker")).count()

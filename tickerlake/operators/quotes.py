@@ -2,9 +2,9 @@
 records, as the producer builds them.
 
 Every lookup is a relational operator over tables (bars, profiles,
-watchlist).  Joins to the per-ticker tables are plain joins; adaptive query
-execution broadcasts the small side once its real size is known at run time
-and splits a hot ticker's partition otherwise.
+watchlist).  Joins to the per-ticker tables broadcast them after a size check
+(``operators.joins.join_small``), so the bars are never shuffled for a
+lookup; a table too large to broadcast falls back to a shuffled join.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.operators.joins import join_small
 from tickerlake.schemas import PIPELINE_VERSION, QUOTE_SOURCE
 
 BAR_COLUMNS = ["ticker", "bar_time", "open", "high", "low", "close", "volume"]
@@ -42,7 +43,7 @@ QUOTE_COLUMNS = [
 def filter_watchlist(bars: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Bars of tracked tickers (exact text match); a ticker listed twice does
     not double rows (semi join)."""
-    return bars.join(watchlist.select("ticker"), "ticker", "left_semi")
+    return join_small(bars, watchlist.select("ticker"), "ticker", "left_semi")
 
 
 def _bar_rank() -> Column:
@@ -74,7 +75,7 @@ def enrich_with_profile(bars: DataFrame, profiles: DataFrame) -> DataFrame:
     """Attach the eight profile fields, with defaults for a missing profile or
     a null field."""
     prof = profiles.select("ticker", *PROFILE_DEFAULTS.keys())
-    joined = bars.join(prof, "ticker", "left")
+    joined = join_small(bars, prof, "ticker", "left")
     return joined.withColumns(
         {c: F.coalesce(F.col(c), F.lit(v)) for c, v in PROFILE_DEFAULTS.items()}
     )
