@@ -66,3 +66,13 @@ def test_sector_summary_exact_means(spark):
     out = reports.sector_summary(_ticks(spark, rows), 2026).collect()
     assert len(out) == 1
     assert (out[0].num_stocks, out[0].avg_price, out[0].avg_volume) == (1, 100.01, 100.0)
+
+
+def test_ticker_gaps_across_the_year_boundary(spark):
+    rows = series([10.0, 11.0], start=dt.datetime(2025, 12, 30, 15, tzinfo=UTC)) + series(
+        [12.0, 13.0], start=dt.datetime(2026, 1, 5, 15, tzinfo=UTC))
+    out = reports.ticker_gaps(_ticks(spark, rows), 2026, 86_400, bucket_seconds=3_600).collect()
+    assert len(out) == 1
+    assert out[0].timestamp == dt.datetime(2026, 1, 5, 15, 0)
+    assert out[0].prev_timestamp == dt.datetime(2025, 12, 30, 15, 1)
+    assert out[0].gap_seconds == (dt.timedelta(days=6) - dt.timedelta(minutes=1)).total_seconds()

@@ -410,3 +410,10 @@ def write_raw_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_location(spark, "raw")
     raw_zone.write_raw_zone(raw_quotes(spark, tables_dir), out)
     return raw_zone.raw_zone_folder_counts(spark, out)
+
+
+def ticker_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticks of 2026 more than a day after their ticker's previous tick."""
+    raw = raw_quotes(spark, tables_dir)
+    width = etl.raw_bucket_seconds(raw)
+    return reports.ticker_gaps(etl.processed_ticks(raw, width), REPORT_YEAR, 86_400, width)

@@ -351,3 +351,39 @@ def weekly_returns(ticks: DataFrame, week_year: int) -> DataFrame:
         .select("ticker", "week_year", "week_of_year", "week_low", "week_high", "week_open",
                 "week_close", "total_volume", "weekly_return_pct")
     )
+
+
+def ticker_gaps(ticks: DataFrame, year: int, min_gap_seconds: int = 86_400,
+                bucket_seconds: int | None = None) -> DataFrame:
+    """Ticks of a year that follow the ticker's previous tick (in any year)
+    after more than ``min_gap_seconds``.
+
+    Rolling frames count ticks whatever the time between them, so these are
+    the places where a 7-tick mean or volatility spans a stale feed.  Like
+    ``golden_cross`` it reads the year plus one seed row per ticker from
+    earlier years, and the lag runs on the skew-safe bucketed windows.
+    """
+    this_year = ticks.where(_in_year(year)).select("ticker", "timestamp")
+    before = (
+        ticks.where(F.col("year") < year)
+        .groupBy("ticker")
+        .agg(F.max("timestamp").alias("timestamp"))
+    )
+    seq = this_year.withColumn("_in_year", F.lit(True)).unionByName(
+        before.withColumn("_in_year", F.lit(False))
+    )
+
+    def prev_time(parts: list[str]) -> dict[str, Column]:
+        w = Window.partitionBy(*parts).orderBy("timestamp")
+        return {"prev_timestamp": F.lag("timestamp").over(w)}
+
+    if bucket_seconds is None:
+        bucket_seconds = estimate_bucket_seconds(this_year, "ticker", "timestamp")
+    lagged = bucketed_sequence_windows(seq, "ticker", "timestamp", 1, prev_time, bucket_seconds)
+    gap = (F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")) / F.lit(1_000_000.0)
+    return (
+        lagged.where(F.col("_in_year"))
+        .withColumn("gap_seconds", gap)
+        .where(F.col("gap_seconds") > min_gap_seconds)
+        .select("ticker", "timestamp", "prev_timestamp", "gap_seconds")
+    )
