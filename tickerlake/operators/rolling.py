@@ -17,8 +17,9 @@ exchange), and the extra work grows with the number of buckets, not rows.
 The bucket width decides the split.  ``bucket_width_seconds`` sizes it from
 two numbers, the row count of the busiest key and the time span, so the
 busiest key gets about ``rows_per_bucket`` rows per bucket: a small table
-keeps each key in one bucket (no edge work at all), while a key holding a
-third of a huge table is cut into many task-sized pieces.  Any key is then
+keeps each key in one bucket (only its first ``lookback`` rows are
+recomputed), while a key holding a third of a huge table is cut into many
+task-sized pieces.  Any key is then
 either split the same way or small enough that recomputing its edge rows
 in one task is cheap (at most ``2 * lookback / rows_per_bucket`` of the
 busiest key).
