@@ -37,42 +37,50 @@ def processed(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- cleaning -------------------------------------------------------------
 
 def clean_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One clean tick per ticker and UTC instant, with calendar columns."""
     return cleaning.clean_quotes(raw_quotes(spark, tables_dir))
 
 
 def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw quotes with ticker, close (not NaN), timestamp and volume present."""
     return cleaning.drop_incomplete(raw_quotes(spark, tables_dir))
 
 
 def filter_positive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw quotes whose close, open and volume are above zero."""
     return cleaning.filter_positive(raw_quotes(spark, tables_dir))
 
 
 def dedupe_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One raw quote per normalised ticker and parsed instant (fixed survivor)."""
     typed = cleaning.typed_quotes(raw_quotes(spark, tables_dir))
     keyed = typed.where(F.col("ticker").isNotNull() & F.col("timestamp").isNotNull())
     return cleaning.dedupe_ticks(keyed)
 
 
 def cast_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed raw fields; nothing dropped, bad values become null."""
     return cleaning.cast_types(raw_quotes(spark, tables_dir)).select(
         "ticker", "timestamp", "open", "high", "low", "close", "volume", "market_cap"
     )
 
 
 def normalize_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct raw ticker text with its trimmed, upper-cased form."""
     raw = raw_quotes(spark, tables_dir).where(F.col("ticker").isNotNull())
     distinct = raw.select(F.col("ticker").alias("raw_ticker")).distinct()
     return distinct.withColumn("ticker", cleaning.normalize_ticker_col("raw_ticker"))
 
 
 def normalize_sector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct raw sector text with its title-cased form."""
     raw = raw_quotes(spark, tables_dir).where(F.col("sector").isNotNull())
     distinct = raw.select(F.col("sector").alias("raw_sector")).distinct()
     return distinct.withColumn("sector", cleaning.title_case("raw_sector"))
 
 
 def add_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """UTC calendar parts of each distinct event-time text that parses."""
     raw = raw_quotes(spark, tables_dir)
     texts = raw.select(F.col("timestamp").alias("timestamp_text")).distinct()
     parsed = texts.withColumn("timestamp", cleaning.parse_event_time("timestamp_text"))
@@ -83,10 +91,12 @@ def add_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def select_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed ticks in the 35-column layout."""
     return processed(spark, tables_dir)
 
 
 def check_quote_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw quotes breaking each record rule, one row per rule."""
     return cleaning.check_quote_contract(raw_quotes(spark, tables_dir))
 
 
@@ -98,6 +108,7 @@ def _clean_with_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compute_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indicator and risk columns of every clean tick."""
     raw = raw_quotes(spark, tables_dir)
     return indicators.compute_indicators(cleaning.clean_quotes(raw), etl.raw_bucket_seconds(raw))
 
@@ -107,23 +118,28 @@ def _indicator_view(spark, tables_dir, *cols: str) -> DataFrame:
 
 
 def prev_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Previous tick's close of every clean tick."""
     return _indicator_view(spark, tables_dir, "close", "prev_close")
 
 
 def price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Close minus the previous tick's close."""
     return _indicator_view(spark, tables_dir, "price_change")
 
 
 def price_change_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percentage change against the previous tick's close."""
     return _indicator_view(spark, tables_dir, "price_change_pct")
 
 
 def intraday_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """High minus low of each clean tick, in cents."""
     clean = clean_quotes(spark, tables_dir)
     return clean.select("ticker", "timestamp", indicators.intraday_range().alias("intraday_range"))
 
 
 def intraday_range_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intraday range as a percentage of the open."""
     clean = clean_quotes(spark, tables_dir).withColumn(
         "intraday_range", indicators.intraday_range()
     )
@@ -133,30 +149,37 @@ def intraday_range_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def moving_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact 7-, 14- and 30-tick mean closes."""
     return _indicator_view(spark, tables_dir, "ma_7", "ma_14", "ma_30")
 
 
 def vol_ma_7(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """7-tick mean volume."""
     return _indicator_view(spark, tables_dir, "vol_ma_7")
 
 
 def volatility_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """7-tick sample standard deviation of the close."""
     return _indicator_view(spark, tables_dir, "volatility_7d")
 
 
 def above_ma_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each close is above its 7- and 30-tick means."""
     return _indicator_view(spark, tables_dir, "above_ma_7", "above_ma_30")
 
 
 def volume_spike(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each volume exceeds twice its 7-tick mean."""
     return _indicator_view(spark, tables_dir, "volume_spike")
 
 
 def value_at_risk_1d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-tick value at risk: close x 7-tick volatility x 1.645."""
     return _indicator_view(spark, tables_dir, "value_at_risk_1d")
 
 
 def risk_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk tier of each tick from its 7-tick volatility."""
     return _indicator_view(spark, tables_dir, "volatility_7d", "risk_tier")
 
 
@@ -177,18 +200,21 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per (year, month, ticker) folder of a freshly written table."""
     out = fresh_location(spark, "processed")
     lake.write_processed(processed(spark, tables_dir), out)
     return lake.partition_counts(spark, out)
 
 
 def scan_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One month of a freshly written table, read with partition pruning."""
     out = fresh_location(spark, "processed")
     lake.write_processed(processed(spark, tables_dir), out)
     return lake.scan_processed(spark, out, REPORT_YEAR, REPORT_MONTH)
 
 
 def register_quote_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog table declared over a freshly written location."""
     out = fresh_location(spark, "processed")
     lake.write_processed(processed(spark, tables_dir), out)
     return lake.register_table(spark, out)
@@ -209,11 +235,13 @@ def recover_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def create_database(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The analytics namespace, created if absent."""
     lake.create_database(spark)
     return spark.sql("SHOW DATABASES").where(F.col("namespace") == lake.DEFAULT_DATABASE)
 
 
 def export_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2026 portfolio risk report written as CSV and read back."""
     report = reports.portfolio_risk(processed(spark, tables_dir), REPORT_YEAR)
     out = fresh_location(spark, "results")
     lake.export_report(report, out, "csv")
@@ -223,64 +251,79 @@ def export_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- reports --------------------------------------------------------------
 
 def latest_price_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grouped latest-price report for January 2026."""
     return reports.latest_price_groups(processed(spark, tables_dir), REPORT_YEAR, REPORT_MONTH)
 
 
 def latest_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest tick per ticker in January 2026."""
     return reports.latest_price(processed(spark, tables_dir), REPORT_YEAR, REPORT_MONTH)
 
 
 def top_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten largest absolute moves of 2026-01-15."""
     return reports.top_movers(processed(spark, tables_dir), REPORT_DAY)
 
 
 def sector_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-sector summary for 2026."""
     return reports.sector_summary(processed(spark, tables_dir), REPORT_YEAR)
 
 
 def sector_summary_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-sector summary for 2026 with estimated distinct tickers."""
     return reports.sector_summary_approx(processed(spark, tables_dir), REPORT_YEAR)
 
 
 def portfolio_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk per ticker, sector and tier for 2026."""
     return reports.portfolio_risk(processed(spark, tables_dir), REPORT_YEAR)
 
 
 def high_risk_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ELEVATED and HIGH ticks of 2026, most volatile first."""
     return reports.high_risk_alerts(processed(spark, tables_dir), REPORT_YEAR)
 
 
 def trend_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """BULLISH / BEARISH / NEUTRAL label of every 2026 tick."""
     return reports.trend_signals(processed(spark, tables_dir), REPORT_YEAR)
 
 
 def golden_cross(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """2026 ticks where the 7-tick mean rises above the 30-tick mean."""
     raw = raw_quotes(spark, tables_dir)
     width = etl.raw_bucket_seconds(raw)
     return reports.golden_cross(etl.processed_ticks(raw, width), REPORT_YEAR, width)
 
 
 def top_volume_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty largest 2026 volume spikes."""
     return reports.top_volume_spikes(processed(spark, tables_dir), REPORT_YEAR)
 
 
 def partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and distinct tickers per year and month."""
     return reports.partition_stats(processed(spark, tables_dir))
 
 
 def partition_stats_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and estimated distinct tickers per year and month."""
     return reports.partition_stats_approx(processed(spark, tables_dir))
 
 
 def weekly_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-tick weekly report for 2026."""
     return reports.weekly_ticks(processed(spark, tables_dir), REPORT_YEAR)
 
 
 def weekly_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker and ISO week of 2026: range, open, close, volume, return."""
     return reports.weekly_returns(processed(spark, tables_dir), REPORT_YEAR)
 
 
 def week_open_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each 2026 tick with its ticker-week's first and last close."""
     return reports.week_open_close(processed(spark, tables_dir), REPORT_YEAR)
 
 
@@ -296,27 +339,32 @@ def _quote_tables(spark: SparkSession, tables_dir: str):
 
 
 def filter_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars of watched tickers."""
     bars, _, watchlist = _quote_tables(spark, tables_dir)
     return quotes.filter_watchlist(bars, watchlist).select(*quotes.BAR_COLUMNS)
 
 
 def latest_bar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most recent bar of each ticker."""
     bars, _, _ = _quote_tables(spark, tables_dir)
     return quotes.latest_bar(bars)
 
 
 def enrich_with_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bar with its profile fields (defaults when missing)."""
     bars, profiles, _ = _quote_tables(spark, tables_dir)
     return quotes.enrich_with_profile(bars, profiles).select(
         *quotes.BAR_COLUMNS, *quotes.PROFILE_DEFAULTS.keys())
 
 
 def missing_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watched tickers without any bar."""
     bars, _, watchlist = _quote_tables(spark, tables_dir)
     return quotes.missing_tickers(watchlist, bars)
 
 
 def build_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bar as a quote record fetched at the report time."""
     bars, _, _ = _quote_tables(spark, tables_dir)
     return quotes.build_quotes(bars, QUOTE_AS_OF).select(
         "ticker", "timestamp", "open", "high", "low", "close", "volume", "source",
@@ -324,6 +372,7 @@ def build_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def above_50ma(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each ticker's latest close is above its 50-day average."""
     bars, profiles, _ = _quote_tables(spark, tables_dir)
     latest = quotes.latest_with_profile(bars, profiles)
     return latest.select("ticker", "close", "moving_avg_50",
@@ -331,6 +380,7 @@ def above_50ma(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def position_in_52w_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each ticker's latest close sits in its 52-week range."""
     bars, profiles, _ = _quote_tables(spark, tables_dir)
     latest = quotes.latest_with_profile(bars, profiles)
     return latest.select("ticker", "close", "fifty_two_week_low", "fifty_two_week_high",
@@ -338,11 +388,13 @@ def position_in_52w_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assemble_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One quote per watched ticker as of 2026-01-15 20:00 UTC."""
     bars, profiles, watchlist = _quote_tables(spark, tables_dir)
     return quotes.assemble_quotes(bars, profiles, watchlist, QUOTE_AS_OF)
 
 
 def snapshot_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One quote per watched ticker and minute with bars."""
     bars, profiles, watchlist = _quote_tables(spark, tables_dir)
     return quotes.snapshot_quotes(bars, profiles, watchlist)
 
@@ -350,11 +402,13 @@ def snapshot_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- monitoring -----------------------------------------------------------
 
 def delivery_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sent and failed records per publishing batch with running totals."""
     ensure_utc(spark)
     return monitoring.delivery_stats(read_table(spark, tables_dir, "delivery_outcomes"))
 
 
 def threshold_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Throttling and failed-task alarm firings."""
     ensure_utc(spark)
     return monitoring.threshold_alarms(read_table(spark, tables_dir, "service_metrics"))
 
@@ -362,11 +416,13 @@ def threshold_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- raw zone and messages ------------------------------------------------
 
 def split_concatenated_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every complete JSON object of each landed file body."""
     files = read_table(spark, tables_dir, "landed_files")
     return raw_zone.split_concatenated_json(files.select("file_id", "body"))
 
 
 def read_raw_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed records typed with the raw schema and their folder values."""
     ensure_utc(spark)
     files = read_table(spark, tables_dir, "landed_files")
     return raw_zone.read_landed_files(files).drop("landed_at")
@@ -396,10 +452,12 @@ def quarantine_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw quote as a keyed UTF-8 JSON message."""
     return messages.encode_messages(raw_quotes(spark, tables_dir))
 
 
 def publish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of messages written to a fresh folder target."""
     msgs = messages.encode_messages(raw_quotes(spark, tables_dir))
     target = fresh_location(spark, "messages")
     sent = messages.publish_messages(msgs, target)
@@ -407,6 +465,7 @@ def publish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_raw_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per arrival-hour folder of a freshly landed raw zone."""
     out = fresh_location(spark, "raw")
     raw_zone.write_raw_zone(raw_quotes(spark, tables_dir), out)
     return raw_zone.raw_zone_folder_counts(spark, out)
