@@ -38,8 +38,8 @@ def test_junk_goes_and_clean_texts_stay(spark, documents):
     import random
 
     rng = random.Random(1)
-    clean = [(i, " ".join(rng.choices([f"word{k}" for k in range(200)], k=80))) for i in range(300)]
-    junk = [(1000 + i, " ".join(f"z{rng.random()}" for _ in range(80))) for i in range(40)]
+    clean = [(i, " ".join(rng.choices([f"word{k}" for k in range(200)], k=120))) for i in range(300)]
+    junk = [(1000 + i, " ".join(rng.choices([f"%%{k}" for k in range(100)], k=120))) for i in range(300)]
     got = judged(spark, documents(clean + junk), range(0, 200))
     assert all(got[i].kept for i, _ in clean)
     assert not any(got[i].kept for i, _ in junk)

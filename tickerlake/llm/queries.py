@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import bpe, exact, mixing, quality, simhash
+from tickerlake.llm import bpe, exact, lm, mixing, passages, quality, secrets, simhash, suffixes
 from tickerlake.session import read_table
 
 
@@ -51,3 +51,35 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents with equal text and the document that stays."""
     return exact.exact_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document; a tenth, by the checksum of the id, is held out."""
+    number = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
+    return lm.score_texts(read_table(spark, tables_dir, "documents"), held_out=number % 10 == 0)
+
+
+def documents_with_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number, places and a digest of the secrets in every document."""
+    found = secrets.scan_secrets(read_table(spark, tables_dir, "documents"))
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
+    )
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *map(count, secrets.KINDS),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes that each document loses because an earlier one has them."""
+    cut = suffixes.drop_repeated_bytes(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shared_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages that documents share, word for word or nearly so."""
+    return passages.shared_passages(read_table(spark, tables_dir, "documents"))

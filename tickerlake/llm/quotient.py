@@ -134,3 +134,48 @@ def repeated_fingerprints(fingerprints: DataFrame, remainder_bytes: int) -> Data
         .groupBy("bucket")
         .applyInArrow(repeated, "fingerprint long")
     )
+
+
+# Bits in the map of repeated fingerprints (16 MB).
+MAP_BITS = 27
+
+
+class RepeatedMap:
+    """Tells which fingerprints may be repeated: always yes for those that are,
+    and for few others while the map is not crowded."""
+
+    def __init__(self, bits: np.ndarray, width: int):
+        self.bits, self.shift = bits, np.uint64(width - MAP_BITS)
+
+    def __contains__(self, key: int) -> bool:
+        return bool(self.test(np.array([key], np.uint64))[0])
+
+    def test(self, keys: np.ndarray) -> np.ndarray:
+        at = (keys.astype(np.uint64) >> self.shift).astype(np.int64)
+        return (self.bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 > 0
+
+
+def repeated_map(fingerprints: DataFrame, remainder_bytes: int) -> RepeatedMap:
+    """A map of fixed size of the repeated fingerprints, small enough to send to
+    every task however large the input.  A crowded map lets more through
+    and never hides a repeated one, so what follows stays right."""
+    low = MAP_BITS - BUCKET_BITS
+
+    def marked(table: pa.Table) -> pa.Table:
+        keys, counts = merged_bucket(table, remainder_bytes)
+        own = np.zeros(2**low, bool)
+        shift = np.uint64(fingerprint_bits(remainder_bytes) - MAP_BITS)
+        own[((keys[counts > 1] >> shift) & np.uint64(2**low - 1)).astype(np.int64)] = True
+        bucket = table.column("bucket")[:1].combine_chunks()
+        return pa.table({"bucket": bucket, "bits": pa.array([np.packbits(own).tobytes()], pa.binary())})
+
+    slices = (
+        build_filters(fingerprints, remainder_bytes)
+        .groupBy("bucket")
+        .applyInArrow(marked, "bucket int, bits binary")
+        .toArrow()
+    )
+    bits = np.zeros((2**BUCKET_BITS, 2**low // 8), np.uint8)
+    for bucket, packed in zip(slices.column("bucket").to_pylist(), slices.column("bits").to_pylist()):
+        bits[bucket] = np.frombuffer(packed, np.uint8)
+    return RepeatedMap(bits.ravel(), fingerprint_bits(remainder_bytes))
