@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tickerlake.llm.quotient import fingerprint_bits, repeated_map
 from tickerlake.llm.rolling import PIECE_BITS, prefix_sums, span_hashes, window_anchors
 from tickerlake.llm.text import utf8_texts
+from tickerlake.session import ensure_checkpoint_dir
 
 SPAN = 50  # bytes of a string that counts as repeated
 ANCHOR = 24  # bytes hashed to choose anchors
@@ -35,6 +36,8 @@ _WIDTH = SPAN + _OFFSETS + 1  # suffix, bytes before the anchor, and the two off
 _REMAINDER_BYTES = 4
 _RUN_STRINGS = 400_000
 _LAST_ID = 2**63 - 1
+# Spans sent to every task (16 bytes each); with more, texts are joined to them by a shuffle.
+BROADCAST_SPANS = 2_000_000
 
 
 def _anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -161,7 +164,8 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``row`` (hash of id and text) and ``spans``: where the text has strings of
-    50 bytes that also start in a document with a smaller id (start and end bytes)."""
+    50 bytes that also start in a document with a smaller id (start and end bytes), joined
+    where they touch."""
     rows = _keyed(docs, id_col, text_col)
     width = np.uint64(64 - fingerprint_bits(_REMAINDER_BYTES))
 
@@ -240,6 +244,19 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 ["row", "doc_id", "string", "place"],
             )
 
+    def join_touching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for spans in batch.column(1).to_pylist():
+                runs: list[dict[str, int]] = []
+                for a, b in sorted((s["start"], s["end"]) for s in spans):
+                    if runs and a <= runs[-1]["end"]:
+                        runs[-1]["end"] = max(b, runs[-1]["end"])
+                    else:
+                        runs.append({"start": a, "end": b})
+                out.append(runs)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, batch.column(1).type)], ["row", "spans"])
+
     owners = (
         rows.select("doc_id", "text")
         .mapInArrow(sort_runs, "bucket int, run binary")
@@ -254,6 +271,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .select("row", F.struct(start.alias("start"), (F.col("place") - F.col("least") + SPAN).alias("end")).alias("span"))
         .groupBy("row")
         .agg(F.collect_set("span").alias("spans"))
+        .mapInArrow(join_touching, "row long, spans array<struct<start: long, end: long>>")
     )
 
 
@@ -269,15 +287,9 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         for batch in batches:
             out = []
             for text, spans in zip(utf8_texts(batch.column(1)), batch.column(2).to_pylist()):
-                runs: list[list[int]] = []
-                for a, b in sorted((s["start"], s["end"]) for s in spans or ()):
-                    if runs and a <= runs[-1][1]:
-                        runs[-1][1] = max(b, runs[-1][1])
-                    else:
-                        runs.append([a, b])
-                edges = [0, *(x for r in runs for x in r), len(text)]
+                edges = [0, *(x for s in spans or () for x in (s["start"], s["end"])), len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                out.append((len(text), len(text) - len(kept), len(runs), [{"start": a, "end": b} for a, b in runs], kept))
+                out.append((len(text), len(text) - len(kept), len(edges) // 2 - 1, spans or [], kept))
             columns = list(zip(*out)) or [[]] * 5
             span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             kinds = (pa.int64(), pa.int64(), pa.int64(), span, pa.binary())
@@ -286,9 +298,13 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "removed", "kept"],
             )
 
+    ensure_checkpoint_dir(docs.sparkSession)
+    spans = repeated_spans(docs, id_col, text_col).checkpoint()
+    if (spans.agg(F.sum(F.size("spans") + 1)).first()[0] or 0) <= BROADCAST_SPANS:
+        spans = F.broadcast(spans)
     return (
         _keyed(docs, id_col, text_col)
-        .join(repeated_spans(docs, id_col, text_col), "row", "left")
+        .join(spans, "row", "left")
         .select("doc_id", "text", "spans")
         .mapInArrow(
             cut,
