@@ -33,7 +33,8 @@ FREQUENT_WORDS = 1_000_000
 BLOCK_BITS = 2**16
 MOST_BLOCKS = 2**14  # 128 MB
 BITS_PER_LEVEL = 10
-_GATHER = 4_000_000
+_GATHER = 4_000_000  # tokens counted at once
+_SCORED_BYTES = 2_000_000  # of texts scored at once
 _END, _START = (np.int64(xxhash.xxh64_intdigest(s) >> 1) for s in (b" end", b" start"))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -51,9 +52,11 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _pairs(tokens: np.ndarray) -> np.ndarray:
-    """A hash of every token with the one before it."""
-    before = np.append(_START, tokens[:-1]).view(np.uint64)
+def _pairs(tokens: np.ndarray, starts: np.ndarray | int = 0) -> np.ndarray:
+    """A hash of every token with the one before it; texts begin at ``starts``."""
+    before = np.roll(tokens, 1)
+    before[starts] = _START
+    before = before.view(np.uint64)
     return _mixed((before * _MIX + tokens.view(np.uint64)).view(np.int64)).view(np.int64)
 
 
@@ -209,45 +212,59 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
             at = np.minimum(np.searchsorted(grams, tokens), len(grams) - 1)
             return np.where(grams[at] == tokens, counts[at], -1)
 
+        def scores(texts: list[bytes]) -> list[pa.Array]:
+            """Columns for some texts, computed over all their tokens together."""
+            own = [_tokens(t) for t in texts]
+            sizes = np.array([len(t) for t in own])
+            starts = np.cumsum(sizes) - sizes
+            tokens = np.concatenate(own)
+            seen = exact(tokens)
+            rare = seen < 0
+            single = np.where(rare, 0.0, seen)
+            single[rare] = stored.counts(tokens[rare])
+            before = np.roll(single, 1)
+            before[starts] = n  # the start has no count of its own
+            share = np.minimum(1.0, stored.counts(_pairs(tokens, starts)) / np.maximum(before, 1))
+            alone = np.log10(single + ADDED) - scale
+            model = np.log10(PAIR_WEIGHT * share + (1 - PAIR_WEIGHT) * 10**alone)
+            known = np.where(rare, 0.0, alone) - np.where(rare, scale, 0.0)
+            ends = np.append(0, np.cumsum(np.add.reduceat(rare.astype(np.int64), starts))).astype(np.int32)
+            return [
+                pa.array(sizes),
+                pa.array(sizes - np.diff(ends)),
+                pa.array(np.add.reduceat(known, starts)),
+                pa.array(np.add.reduceat(model, starts)),
+                pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens[rare])),
+            ]
+
         for batch in batches:
-            out = []
-            for text in utf8_texts(batch.column(1)):
-                tokens = _tokens(text)
-                seen = exact(tokens)
-                rare = seen < 0
-                single = np.where(rare, 0.0, seen)
-                single[rare] = stored.counts(tokens[rare])
-                before = np.append(max(n, 1), single[:-1])  # the start has no count of its own
-                share = np.minimum(1.0, stored.counts(_pairs(tokens)) / np.maximum(before, 1))
-                alone = np.log10(single + ADDED) - scale
-                model = np.log10(PAIR_WEIGHT * share + (1 - PAIR_WEIGHT) * 10**alone).sum()
-                others, times = np.unique(tokens[rare], return_counts=True)
-                known = np.log10(seen[~rare] + ADDED).sum() - scale * len(tokens)
-                out.append((len(tokens), int((~rare).sum()), float(known), float(model), others, times))
-            columns = [pa.array(c) for c in zip(*out)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), batch.column(3), *columns[:4], columns[4].cast(pa.list_(pa.int64())), columns[5].cast(pa.list_(pa.int64()))],
-                ["doc_id", "held_out", "row", "n_tokens", "n_frequent", "frequent_score", "score", "rare", "times"],
-            )
+            texts = utf8_texts(batch.column(1))
+            group = np.cumsum([len(t) for t in texts]) // _SCORED_BYTES
+            cuts = [0, *(np.flatnonzero(group[1:] != group[:-1]) + 1).tolist(), len(texts)]
+            for a, b in zip(cuts, cuts[1:]):
+                ids = [batch.column(i).slice(a, b - a) for i in (0, 2, 3)]
+                yield pa.RecordBatch.from_arrays(
+                    [*ids, *scores(texts[a:b])],
+                    ["doc_id", "held_out", "row", "n_tokens", "n_frequent", "frequent_score", "score", "rare"],
+                )
 
     scored = (
         rows.select("doc_id", "text", "held_out", F.xxhash64("doc_id", "text").alias("row"))
         .mapInArrow(
             score,
             "doc_id long, held_out boolean, row long, n_tokens long, n_frequent long, frequent_score double,"
-            " score double, rare array<long>, times array<long>",
+            " score double, rare array<long>",
         )
         .checkpoint()
     )
     rest = (
-        scored.select("row", F.posexplode(F.arrays_zip("rare", "times")))
-        .select("row", "pos", F.col("col.rare").alias("gram"), F.col("col.times").alias("times"))
+        scored.select("row", F.posexplode("rare").alias("pos", "gram"))
         .join(words, "gram", "left")
         .groupBy("row")
         # A row repeated r times adds the same r times.
         .agg(
-            (F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + ADDED)) / F.count_if(F.col("pos") == 0)).alias("rare_score"),
-            (F.sum(F.when(F.col("n").isNotNull(), F.col("times"))) / F.count_if(F.col("pos") == 0)).cast("long").alias("n_rare"),
+            (F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)) / F.count_if(F.col("pos") == 0)).alias("rare_score"),
+            (F.count("n") / F.count_if(F.col("pos") == 0)).cast("long").alias("n_rare"),
         )
     )
     return scored.join(rest, "row", "left").select(
