@@ -33,7 +33,7 @@ FREQUENT_WORDS = 1_000_000
 BLOCK_BITS = 2**16
 MOST_BLOCKS = 2**14  # 128 MB
 BITS_PER_LEVEL = 10
-_GATHER = 4_000_000  # tokens counted at once
+_GATHER = 2_500_000  # tokens counted at once
 _SCORED_BYTES = 2_000_000  # of texts scored at once
 _END, _START = (np.int64(xxhash.xxh64_intdigest(s) >> 1) for s in (b" end", b" start"))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
