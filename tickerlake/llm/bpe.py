@@ -23,6 +23,7 @@ import sys
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -141,10 +142,9 @@ class TokenAutomaton:
             limit = end - at
         return ids
 
-    def decode(self, ids: list[int]) -> str:
-        """The text spelled by the labels; ids without a label are skipped and
-        bytes that are not UTF-8 become U+FFFD."""
-        return b"".join(map(self.labels.get, ids, (b"",) * len(ids))).decode(errors="replace")
+    def decode(self, ids: list[int]) -> bytes:
+        """The labels of the ids in a row; ids without a label are skipped."""
+        return b"".join(map(self.labels.get, ids, repeat(b"")))
 
 
 class _Remembered(dict):
@@ -240,12 +240,16 @@ def encode(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id"
 
 def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """``doc_id``, ``ids`` and the decoded ``text`` of rows that :func:`encode`
-    returned; a null array decodes to an empty text."""
+    returned; a null array decodes to an empty text, and bytes that are not UTF-8
+    to U+FFFD."""
     shared = encoded.sparkSession.sparkContext.broadcast(read_automaton(_tokenizer_path(tokenizer)))
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [shared.value.decode(ids.values.to_pylist() if ids.is_valid else []) for ids in batch.column(1)]
+            ids = batch.column(1).fill_null([])
+            # All ids of the batch at once, a slice of them per text.
+            flat, ends = ids.flatten().to_numpy().tolist(), [0, *np.cumsum(ids.value_lengths().to_numpy()).tolist()]
+            texts = [shared.value.decode(flat[a:b]).decode(errors="replace") for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decoded, "doc_id long, ids array<int>, text string")
