@@ -14,10 +14,12 @@ def parse_event_time(text: Column | str) -> Column:
     """Parse ISO-8601 text with an offset into a UTC instant.
 
     Null, empty and unparseable text give null instead of an error, so one bad
-    record never fails a job.
+    record never fails a job.  Digits of a fraction after the sixth are cut off.
     """
-    return F.try_to_timestamp(F.col(text) if isinstance(text, str) else text,
-                              F.lit(EVENT_TIME_PATTERN))
+    col = F.col(text) if isinstance(text, str) else text
+    long_fraction = col.rlike(r"\.\d{7}")
+    micros = F.when(long_fraction, F.regexp_replace(col, r"(\.\d{6})\d+", "$1")).otherwise(col)
+    return F.try_to_timestamp(micros, F.lit(EVENT_TIME_PATTERN))
 
 
 def normalize_ticker_col(text: Column | str) -> Column:

@@ -31,7 +31,7 @@ def exact_decimal(col: Column | str, decimal_type: str = PRICE_DECIMAL) -> Colum
 # Prices below this bound are summed as exact whole numbers of 1e-8 in a
 # long (30 of them stay far below the long range); larger ones, which no
 # listed price reaches, are summed as decimals.
-_UNIT_SCALE = 10**8
+UNIT_SCALE = 10**8
 _LONG_PRICE_BOUND = 1e8
 
 
@@ -40,7 +40,7 @@ def price_units(col: Column | str) -> Column:
     prices below 1e8; null otherwise."""
     c = F.col(col) if isinstance(col, str) else col
     small = F.abs(c) < _LONG_PRICE_BOUND
-    return F.when(small, (c.try_cast("decimal(18,8)") * F.lit(_UNIT_SCALE)).cast("long"))
+    return F.when(small, (c.try_cast("decimal(18,8)") * F.lit(UNIT_SCALE)).cast("long"))
 
 
 def large_price(col: Column | str) -> Column:
@@ -57,7 +57,7 @@ def half_up_from_sums(unit_sum: Column, large_sum: Column, large_n: Column, n: C
     from_units = F.call_function(
         "div", unit_sum * 2 + n * step, n * (2 * step)
     ).cast("double") / F.lit(float(10**places))
-    total = F.coalesce(unit_sum, F.lit(0)).cast("decimal(38,8)") / F.lit(_UNIT_SCALE) + large_sum
+    total = F.coalesce(unit_sum, F.lit(0)).cast("decimal(38,8)") / F.lit(UNIT_SCALE) + large_sum
     from_decimal = F.round(total / n, places).cast("double")
     return F.when(n > 0, F.when(F.coalesce(large_n, F.lit(0)) == 0, from_units)
                   .otherwise(from_decimal))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions import window_mean_half_up
-from tickerlake.functions.rounding import half_up_from_sums, large_price, price_units
+from tickerlake.functions.rounding import UNIT_SCALE, half_up_from_sums, large_price, price_units
 from tickerlake.operators.rolling import bucketed_sequence_windows
 
 # Largest frame (30 rows) reaches 29 rows back; lag needs 1.
@@ -69,13 +69,19 @@ def running_means(parts: list[str], frames: dict[str, int], column: str = "close
     """
     w = Window.partitionBy(*parts).orderBy("timestamp")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    units = F.sum(price_units(column)).over(running)
+    # Whole currency units and the rest are summed apart: neither sum can leave the
+    # long range, while one sum of 1e-8 units would after some 100,000 high prices.
+    scale = F.lit(UNIT_SCALE)
+    whole = F.sum(F.call_function("div", price_units(column), scale)).over(running)
+    rest = F.sum(price_units(column) % scale).over(running)
     large = F.sum(large_price(column)).over(running)
     large_n = F.count(large_price(column)).over(running)
     rows = F.row_number().over(w)
     out = {}
     for name, n in frames.items():
-        frame_units = units - F.coalesce(F.lag(units, n).over(w), F.lit(0))
+        frame_whole = whole - F.coalesce(F.lag(whole, n).over(w), F.lit(0))
+        frame_rest = rest - F.coalesce(F.lag(rest, n).over(w), F.lit(0))
+        frame_units = frame_whole * scale + frame_rest
         frame_large = large - F.coalesce(F.lag(large, n).over(w), F.lit(0))
         frame_large_n = large_n - F.coalesce(F.lag(large_n, n).over(w), F.lit(0))
         count = F.least(rows, F.lit(n))

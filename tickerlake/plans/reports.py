@@ -52,7 +52,8 @@ def latest_price_groups(ticks: DataFrame, year: int, month: int) -> DataFrame:
             "risk_tier",
             "sector",
         )
-        .orderBy(F.col("ticker").asc_nulls_last())
+        # The time as last key lets a sort split a ticker with very many rows.
+        .orderBy(F.col("ticker").asc_nulls_last(), "latest_timestamp")
     )
 
 
@@ -198,9 +199,9 @@ def trend_signals(ticks: DataFrame, year: int) -> DataFrame:
     )
     return (
         ticks.where(_in_year(year))
+        .orderBy(F.col("ticker").asc_nulls_last(), F.col("date").asc_nulls_last(), "timestamp")
         .select("ticker", "date", "close", "ma_7", "ma_30", "above_ma_7", "above_ma_30",
                 signal.alias("signal"))
-        .orderBy(F.col("ticker").asc_nulls_last(), F.col("date").asc_nulls_last())
     )
 
 
@@ -304,26 +305,17 @@ def week_open_close(ticks: DataFrame, year: int) -> DataFrame:
 
 
 def weekly_ticks(ticks: DataFrame, year: int) -> DataFrame:
-    """The per-tick form of the weekly report: groups include the tick's own
-    close and timestamp, so every tick is its own row (low = high = close),
-    with its ticker-week's first and last close attached (ISO week paired
-    with the calendar year).  ``weekly_returns`` gives one row per week."""
+    """Every tick of a calendar year beside the first and last close of its
+    ticker's ISO week within that year.  Low and high are the tick's own
+    close; ``weekly_returns`` gives one row per week."""
     keys = ["ticker", "year", "week_of_year"]
-    rows = (
-        ticks.where(_in_year(year))
-        .groupBy("ticker", "week_of_year", "year", "close", "timestamp")
-        .agg(
-            F.min("close").alias("week_low"),
-            F.max("close").alias("week_high"),
-            F.sum("volume").alias("total_volume"),
-        )
-    )
-    bounds = _week_bounds(rows, keys)
+    rows = ticks.where(_in_year(year)).select(*keys, "timestamp", "close", "volume")
     return (
-        rows.join(bounds, keys)
-        .select("ticker", "week_of_year", "year", "week_low", "week_high", "week_open",
-                "week_close", "total_volume")
-        .orderBy(F.col("ticker").asc_nulls_last(), F.col("week_of_year").asc_nulls_last())
+        rows.join(_week_bounds(rows, keys), keys)
+        .orderBy(F.col("ticker").asc_nulls_last(), F.col("week_of_year").asc_nulls_last(), "timestamp")
+        .select("ticker", "week_of_year", "year", F.col("close").alias("week_low"),
+                F.col("close").alias("week_high"), "week_open", "week_close",
+                F.col("volume").alias("total_volume"))
     )
 
 

@@ -1,19 +1,14 @@
--- One row per 2026 tick with its ticker-week's first and last close.
-WITH processed AS (
-{processed_ticks}
+-- Every tick of 2026 beside the first and last close of its ticker's week.
+WITH ticks AS (
+    SELECT * FROM ({processed_ticks}) WHERE year = 2026
 ),
-rows AS (
-    SELECT ticker, week_of_year, year, close, "timestamp",
-           min(close) AS week_low, max(close) AS week_high, sum(volume) AS total_volume
-    FROM processed
-    WHERE year = 2026
-    GROUP BY ticker, week_of_year, year, close, "timestamp"
+weeks AS (
+    SELECT ticker, week_of_year, arg_min(close, "timestamp") AS opened, arg_max(close, "timestamp") AS closed
+    FROM ticks
+    GROUP BY ALL
 )
-SELECT ticker, week_of_year, year, week_low, week_high,
-       first_value(close) OVER (PARTITION BY ticker, week_of_year ORDER BY "timestamp"
-           ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS week_open,
-       last_value(close) OVER (PARTITION BY ticker, week_of_year ORDER BY "timestamp"
-           ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS week_close,
-       CAST(total_volume AS BIGINT) AS total_volume
-FROM rows
-ORDER BY ticker, week_of_year
+SELECT t.ticker, t.week_of_year, t.year, t.close AS week_low, t.close AS week_high,
+       w.opened AS week_open, w.closed AS week_close, t.volume AS total_volume
+FROM ticks t
+JOIN weeks w USING (ticker, week_of_year)
+ORDER BY t.ticker, t.week_of_year
