@@ -23,7 +23,7 @@ from pyspark.sql import SparkSession
 from tickerlake.plans import etl, reports
 from tickerlake.schemas import LANDED_QUOTE_SCHEMA
 from tickerlake.session import ensure_utc
-from tickerlake.sources import lake
+from tickerlake.sources import lake, raw_zone
 from tickerlake.streaming import incremental
 
 # Report name -> (function, parameters it takes).
@@ -80,7 +80,10 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"tickerlake-{args.command}").getOrCreate()
     ensure_utc(spark)
     if args.command == "process":
-        raw = spark.read.schema(LANDED_QUOTE_SCHEMA).format(args.format).load(args.raw)
+        if args.format == "json":
+            raw = raw_zone.parse_raw_files(raw_zone.read_raw_files(spark, args.raw))
+        else:
+            raw = spark.read.schema(LANDED_QUOTE_SCHEMA).format(args.format).load(args.raw)
         counts = etl.process_quotes(raw, args.out, args.mode)
         print(json.dumps(counts.__dict__))
     elif args.command == "incremental":

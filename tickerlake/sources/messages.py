@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.schemas import RAW_QUOTE_COLUMNS
-from tickerlake.sources.raw_zone import SINGLE_OBJECT_PATTERN, parse_records
+from tickerlake.sources.raw_zone import SINGLE_OBJECT_PATTERN, is_json_object, parse_records
 
 
 def encode_messages(quotes: DataFrame) -> DataFrame:
@@ -56,9 +56,7 @@ def message_status(data: Column) -> Column:
     """Null for a good message, else the quarantine reason: 'encoding' for
     invalid UTF-8, 'json' for empty text or anything but one JSON object."""
     text = message_text(data)
-    one_object = text.rlike(SINGLE_OBJECT_PATTERN) & F.from_json(
-        text, "map<string,string>"
-    ).isNotNull()
+    one_object = text.rlike(SINGLE_OBJECT_PATTERN) & is_json_object(text)
     return (
         F.when(data.isNull(), F.lit("json"))
         .when(~F.is_valid_utf8(text), F.lit("encoding"))

@@ -56,7 +56,7 @@ def deliver_raw_stream(
     """Land readable messages in the raw zone and unreadable ones in errors.
 
     Three file sinks, each exactly-once through its own checkpoint and sink
-    log: gzip JSON lines (the record text unchanged, one per line) under
+    log: gzip JSON lines (one record per line) under
     ``year=/month=/day=/hour=`` of arrival; a Parquet delivery log with the
     message ids; and the errors location.  A restart resumes from the
     checkpoints without losing or repeating a message.
@@ -65,7 +65,8 @@ def deliver_raw_stream(
     rows = delivery_rows(messages)
     folders = [n for n, _ in RAW_PARTITIONS]
     raw = (
-        rows.select(F.col("record").alias("value"), *folders)
+        # A line break in JSON text can only stand between tokens, where a space does as well.
+        rows.select(F.regexp_replace("record", r"[\r\n]+", " ").alias("value"), *folders)
         .writeStream.format("text")
         .option("compression", "gzip")
         .option("checkpointLocation", f"{checkpoint}/raw")
