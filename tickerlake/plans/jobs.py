@@ -442,6 +442,17 @@ def process_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.read_processed(spark, out)
 
 
+def process_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Processed ticks from a folder of landed raw-zone files; text that is not a
+    complete record goes to a quarantine folder with its file's path."""
+    ensure_utc(spark)
+    files = raw_zone.read_raw_files(spark, folder)
+    raw_zone.leftover_fragments(files).select("path", "fragment").write.parquet(fresh_location(spark, "quarantine"))
+    out = fresh_location(spark, "processed")
+    etl.process_quotes(raw_zone.parse_raw_files(files), out)
+    return lake.read_processed(spark, out)
+
+
 def quarantine_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bad messages, written to an errors folder and read back."""
     msgs = read_table(spark, tables_dir, "quote_messages")
