@@ -29,7 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickerlake.llm.text import texts_by_id
+from tickerlake.llm.text import in_slices, texts_by_id
 
 
 
@@ -54,7 +54,7 @@ def split_pattern() -> re.Pattern:
 
 
 # Words and arcs that a worker remembers.
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 250_000
 _REMEMBERED_ARCS = 1_000_000
 
 
@@ -142,9 +142,10 @@ class TokenAutomaton:
             limit = end - at
         return ids
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The labels of the ids in a row; ids without a label are skipped."""
-        return b"".join(map(self.labels.get, ids, repeat(b"")))
+
+def spell(labels: dict[int, bytes], ids: list[int]) -> str:
+    """The labels of the ids in a row; ids without a label are skipped."""
+    return b"".join(map(labels.get, ids, repeat(b""))).decode(errors="replace")
 
 
 class _Remembered(dict):
@@ -229,7 +230,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id"
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = Encoder(shared.value)
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [ids_of(t) for t in batch.column(1).to_pylist()]
             ends = np.cumsum([0, *(len(f) // 4 for f in found)], dtype=np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))
@@ -242,14 +243,14 @@ def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """``doc_id``, ``ids`` and the decoded ``text`` of rows that :func:`encode`
     returned; a null array decodes to an empty text, and bytes that are not UTF-8
     to U+FFFD."""
-    shared = encoded.sparkSession.sparkContext.broadcast(read_automaton(_tokenizer_path(tokenizer)))
+    shared = encoded.sparkSession.sparkContext.broadcast(read_automaton(_tokenizer_path(tokenizer)).labels)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             ids = batch.column(1).fill_null([])
             # All ids of the batch at once, a slice of them per text.
             flat, ends = ids.flatten().to_numpy().tolist(), [0, *np.cumsum(ids.value_lengths().to_numpy()).tolist()]
-            texts = [shared.value.decode(flat[a:b]).decode(errors="replace") for a, b in zip(ends, ends[1:])]
+            texts = [spell(shared.value, flat[a:b]) for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decoded, "doc_id long, ids array<int>, text string")

@@ -9,6 +9,7 @@ empty text.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -39,6 +40,14 @@ def texts_by_id(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of few rows, so that Python objects made from
+    them stay few at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def utf8_texts(column: pa.Array) -> list[bytes]:
     """A string column of an Arrow batch as UTF-8 byte strings."""
     kind = pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()
