@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.quotient import fingerprint_bits, repeated_map
 from tickerlake.llm.rolling import PIECE_BITS, prefix_sums, span_hashes, window_anchors
-from tickerlake.llm.text import utf8_texts
+from tickerlake.llm.text import in_slices, utf8_texts
 from tickerlake.session import ensure_checkpoint_dir
 
 SPAN = 50  # bytes of a string that counts as repeated
@@ -231,7 +231,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return pa.table([pa.array(list(c), k) for c, k in zip(columns, kinds)], ["string", "least", "most", "first"])
 
     def lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, 2000):
             places, hashes, counts = [np.zeros(0, np.int64)], [], []
             for text in utf8_texts(batch.column(1)):
                 place, _, strings = candidates(text)
