@@ -38,3 +38,11 @@ def test_hot_ticker_is_split_into_bounded_buckets(spark):
     got = bucketed_sequence_windows(df, "ticker", "timestamp", LOOKBACK, window_columns, width)
     want = df.withColumns(window_columns(["ticker"]))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_far_off_timestamp_does_not_widen_buckets(spark):
+    ticks = spark.range(5_000).select(F.lit("A").alias("ticker"), F.timestamp_seconds("id").alias("timestamp"))
+    far = spark.sql("SELECT 'A' AS ticker, TIMESTAMP '9999-12-31 00:00:00' AS timestamp")
+    widths = [estimate_bucket_seconds(df, "ticker", "timestamp", rows_per_bucket=100)
+              for df in (ticks, ticks.unionByName(far))]
+    assert widths == [1_728, 1_728]

@@ -4,6 +4,7 @@ micro-batches, including late rows and a restart."""
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import quote, raw_frame, series
@@ -43,6 +44,57 @@ def test_incremental_repairs_late_tick(spark, scratch):
     same_rows(read_processed(spark, table), want)
 
 
+def test_late_tick_rewrites_only_the_months_it_reaches(spark, scratch):
+    t0 = dt.datetime(2026, 1, 5, 15, tzinfo=UTC)
+    jan = series([100.0 + i for i in range(40)], start=t0)
+    feb = series([150.0 + i for i in range(5)], start=dt.datetime(2026, 2, 3, 15, tzinfo=UTC))
+    late = [quote(timestamp=(t0 + dt.timedelta(seconds=30)).isoformat())]
+    landing, table, state = (os.path.join(scratch, n) for n in ("landing", "table", "state"))
+
+    def files(month):
+        return sorted(os.listdir(os.path.join(table, "year=2026", f"month={month}", "ticker=AAPL")))
+
+    land(raw_frame(spark, jan + feb), landing)
+    incremental.process_incremental(spark, landing, table, state)
+    before = files(1), files(2)
+    land(raw_frame(spark, late), landing)
+    incremental.process_incremental(spark, landing, table, state)
+    assert files(1) != before[0] and files(2) == before[1]
+    same_rows(read_processed(spark, table), processed_ticks(raw_frame(spark, jan + feb + late)))
+
+
+def test_months_to_repair(spark):
+    # Ten ticks a month; one new tick in March has eight after it.
+    rows = [("A", 202600 + m, 10, 8 if m == 3 else None) for m in range(1, 9)]
+    months = spark.createDataFrame(rows, "ticker string, period int, ticks long, after_new long")
+    got = {r.period % 100: r.redo for r in incremental.months_to_repair(months, lookback=12).collect()}
+    assert got == {1: False, 2: False, 3: True, 4: True}
+    got = {r.period % 100: r.redo for r in incremental.months_to_repair(months, lookback=8).collect()}
+    assert got == {2: False, 3: True}
+
+
+def test_stop_while_the_table_is_written_loses_nothing(spark, scratch, monkeypatch):
+    first, second = series([10.0, 11.0, 12.0]), [quote(timestamp="2026-01-20T15:00:00Z", close=13.0)]
+    landing, table, state = (os.path.join(scratch, n) for n in ("landing", "table", "state"))
+    land(raw_frame(spark, first), landing)
+    incremental.process_incremental(spark, landing, table, state)
+    land(raw_frame(spark, second), landing)
+
+    def stop(out, path, mode):
+        # The partition is emptied, as when a job dies between deleting and moving files.
+        incremental_write(out.where("close > 12.5"), path, mode)
+        raise RuntimeError("stopped")
+
+    incremental_write = incremental.write_processed
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "write_processed", stop)
+        with pytest.raises(Exception, match="stopped"):
+            incremental.process_incremental(spark, landing, table, state)
+    assert read_processed(spark, table).count() == 1
+    incremental.process_incremental(spark, landing, table, state)
+    same_rows(read_processed(spark, table), processed_ticks(raw_frame(spark, first + second)))
+
+
 def test_stream_indicators_with_restart(spark, scratch):
     rows = series([100.0 + (i % 7) for i in range(60)], volumes=[100 + i for i in range(60)])
     rows += [quote(timestamp="2026-01-05T14:30:00+00:00", volume=100_000,

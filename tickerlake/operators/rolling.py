@@ -14,15 +14,13 @@ are the last rows of the previous buckets, so its windows over the plain key
 are exact.  The two branches share one shuffle of the data (Spark reuses the
 exchange), and the extra work grows with the number of buckets, not rows.
 
-The bucket width decides the split.  ``bucket_width_seconds`` sizes it from
-two numbers, the row count of the busiest key and the time span, so the
-busiest key gets about ``rows_per_bucket`` rows per bucket: a small table
-keeps each key in one bucket (only its first ``lookback`` rows are
-recomputed), while a key holding a third of a huge table is cut into many
-task-sized pieces.  Any key is then
-either split the same way or small enough that recomputing its edge rows
-in one task is cheap (at most ``2 * lookback / rows_per_bucket`` of the
-busiest key).
+The bucket width decides the split.  ``bucket_width_seconds`` sizes it from one
+number, the most rows that any key has on one day, so even that day gets about
+``rows_per_bucket`` rows per bucket: a small table keeps each key in one bucket
+(only its first ``lookback`` rows are recomputed), while a key holding a third of
+a huge table is cut into many task-sized pieces.  Rows far away in time do not
+widen the buckets.  Any key is then either split the same way or small enough
+that recomputing its edge rows in one task is cheap.
 """
 
 from __future__ import annotations
@@ -41,36 +39,27 @@ _SIZE = "_seq_size"
 
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
 MIN_BUCKET_SECONDS = 60
+MAX_BUCKET_SECONDS = 100 * 366 * 86_400
 
 
 def bucket_width_seconds(
-    busiest_key_rows: int | None,
-    span_seconds: float | None,
+    busiest_day_rows: float | None,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     min_seconds: int = MIN_BUCKET_SECONDS,
 ) -> int:
-    """Bucket width giving the busiest key about ``rows_per_bucket`` rows
-    per bucket (at least ``min_seconds``; the whole span when it is small)."""
-    if not busiest_key_rows or not span_seconds or span_seconds <= 0:
-        return max(min_seconds, 86_400)
-    width = span_seconds * rows_per_bucket / busiest_key_rows
-    return int(max(min_seconds, min(width, span_seconds + 1)) + 1)
+    """Bucket width at which the busiest day of any key fills buckets of about
+    ``rows_per_bucket`` rows (at least ``min_seconds``, at most a century)."""
+    width = 86_400 * rows_per_bucket / max(busiest_day_rows or 1, 1)
+    return int(max(min_seconds, min(width, MAX_BUCKET_SECONDS)))
 
 
 def estimate_bucket_seconds(
     df: DataFrame, key: str, order: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> int:
-    """Width for ``df`` from one small aggregate (a single row reaches the
-    driver): the busiest key's row count and the span of ``order``."""
-    row = (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("lo"), F.max(order).alias("hi"))
-        .agg(F.max("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-        .first()
-    )
-    if row is None or row["lo"] is None:
-        return bucket_width_seconds(None, None, rows_per_bucket)
-    return bucket_width_seconds(row["n"], (row["hi"] - row["lo"]).total_seconds(), rows_per_bucket)
+    """Width for ``df`` from one small aggregate: the rows of each key and day,
+    of which only the largest number reaches the driver."""
+    days = df.groupBy(key, time_bucket(order, 86_400).alias("_day")).count()
+    return bucket_width_seconds(days.agg(F.max("count")).first()[0], rows_per_bucket)
 
 
 def time_bucket(ts: Column | str, bucket_seconds: int) -> Column:

@@ -8,7 +8,6 @@ while that action runs instead of by rescanning the data.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -34,29 +33,18 @@ def select_processed(df: DataFrame) -> DataFrame:
 def raw_bucket_seconds(raw: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
     """Bucket width for the rolling windows, estimated from the raw quotes.
 
-    Reads only the ticker and event-time text: the busiest normalised
-    ticker's row count and the span between the smallest and largest
-    ISO-8601 texts (compared as text, which orders them to within a day;
-    enough for sizing).  One row reaches the driver.
+    Reads only the ticker and the date part of the event-time text and counts
+    the quotes of each normalised ticker and date.  Only the largest count
+    reaches the driver.
     """
-    text = F.col("timestamp")
-    iso = text.rlike(r"^\d{4}-\d{2}-\d{2}T")
-    row = (
-        raw.select(normalize_ticker_col("ticker").alias("ticker"),
-                   F.when(iso, F.substring(text, 1, 19)).alias("t"))
-        .groupBy("ticker")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("t").alias("lo"), F.max("t").alias("hi"))
-        .agg(F.max("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-        .first()
+    day = F.regexp_extract("timestamp", r"^(\d{4}-\d{2}-\d{2})T", 1)
+    days = (
+        raw.select(normalize_ticker_col("ticker").alias("ticker"), day.alias("day"))
+        .where(F.col("day") != "")
+        .groupBy("ticker", "day")
+        .count()
     )
-    if row is None or row["lo"] is None:
-        return bucket_width_seconds(None, None, rows_per_bucket)
-    try:
-        lo, hi = dt.datetime.fromisoformat(row["lo"]), dt.datetime.fromisoformat(row["hi"])
-    except ValueError:
-        return bucket_width_seconds(None, None, rows_per_bucket)
-    span = (hi - lo).total_seconds() + 86_400
-    return bucket_width_seconds(row["n"], span, rows_per_bucket)
+    return bucket_width_seconds(days.agg(F.max("count")).first()[0], rows_per_bucket)
 
 
 def processed_ticks(raw: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
