@@ -18,6 +18,9 @@ from tickerlake.schemas import CLEAN_TICK_COLUMNS, RAW_QUOTE_COLUMNS
 # Raw fields that identify a tick; every other raw field is carried along.
 KEY_COLUMNS = ["ticker", "timestamp"]
 
+# Raw fields that cleaning keeps.
+KEPT_COLUMNS = [c for c in RAW_QUOTE_COLUMNS if c not in ("above_50ma", "position_in_52w_range")] + ["landed_at"]
+
 DOUBLE_FIELDS = ["open", "high", "low", "close"]
 LONG_FIELDS = ["volume", "market_cap"]
 
@@ -150,12 +153,48 @@ def clean_quotes(raw: DataFrame) -> DataFrame:
     deduplicate with the fixed survivor rule, title-case the sector and add
     calendar columns.  Columns follow ``CLEAN_TICK_COLUMNS``.
     """
-    cols = [c for c in RAW_QUOTE_COLUMNS if c not in ("above_50ma", "position_in_52w_range")]
-    cols = cols + ["landed_at"]
-    checked = checked_quotes(raw).select(*cols)
+    checked = checked_quotes(raw).select(*KEPT_COLUMNS)
     return add_calendar(normalize_sector(dedupe_ticks(checked))).select(*CLEAN_TICK_COLUMNS)
 
 
+def rejected_quotes(raw: DataFrame) -> DataFrame:
+    """The landed quotes that ``clean_quotes`` drops, unchanged, with the first
+    ``reason`` that applies: missing_field, bad_timestamp, not_positive or duplicate.
+
+    Together with the clean ticks they number the rows of ``raw``.  Equal rows are
+    counted per input partition before the shuffle, so many copies of one tick
+    neither gather in a task nor make an array longer than a partition.
+    """
+    typed = typed_quotes(raw.select("*", F.struct(*raw.columns).alias("raw")))
+    missing = (
+        F.col("raw.ticker").isNull() | F.col("raw.timestamp").isNull() | F.col("volume").isNull()
+        | F.col("close").isNull() | F.isnan("close")
+    )
+    reason = (
+        F.when(missing, "missing_field")
+        .when(F.col("timestamp").isNull(), "bad_timestamp")
+        .when(~F.coalesce(is_positive(), F.lit(False)), "not_positive")
+    )
+    judged = typed.withColumn("reason", reason)
+    order = F.struct(
+        survivor_order([c for c in KEPT_COLUMNS if c not in KEY_COLUMNS]).alias("rule"),
+        "raw.ticker", "raw.timestamp", "above_50ma", "position_in_52w_range",
+        F.spark_partition_id().alias("part"),
+    )
+    copies = (
+        judged.where(F.col("reason").isNull())
+        .select(*KEY_COLUMNS, "raw", order.alias("place"))
+        .groupBy(*KEY_COLUMNS, "raw", "place")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    kept = copies.groupBy(*KEY_COLUMNS).agg(F.min("place").alias("kept"))
+    surplus = F.col("n") - F.col("place").eqNullSafe(F.col("kept")).cast("long")
+    repeats = F.explode(F.array_repeat(F.lit("duplicate"), surplus.cast("int"))).alias("reason")
+    duplicates = copies.join(kept, KEY_COLUMNS).select("raw", repeats)
+    rejected = judged.where(F.col("reason").isNotNull()).select("raw", "reason")
+    return rejected.unionByName(duplicates).select("raw.*", "reason")
+
+
 # Record rules checked by ``check_quote_contract``, in report order.
 CONTRACT_RULES = [
     "required_fields",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators import cleaning, indicators, monitoring, quotes
-from tickerlake.plans import etl, reports
+from tickerlake.plans import daily, etl, reports
 from tickerlake.schemas import LANDED_QUOTE_SCHEMA
 from tickerlake.session import ensure_utc, fresh_location, read_table
 from tickerlake.sources import lake, messages, raw_zone
@@ -487,3 +487,34 @@ def ticker_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = raw_quotes(spark, tables_dir)
     width = etl.raw_bucket_seconds(raw)
     return reports.ticker_gaps(etl.processed_ticks(raw, width), REPORT_YEAR, 86_400, width)
+
+
+# ---- daily bars and landed quotes ------------------------------------------
+
+def daily_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily bars per ticker with indicators over days."""
+    return daily.daily_indicators(clean_quotes(spark, tables_dir))
+
+
+def market_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rising and falling tickers, volume and mean change per date and sector."""
+    return daily.market_breadth(clean_quotes(spark, tables_dir))
+
+
+def var_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each ticker's next-day loss exceeded its value at risk."""
+    return daily.var_backtest(clean_quotes(spark, tables_dir))
+
+
+def rejected_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quotes that cleaning drops, written to a quarantine folder and read back."""
+    rejected = cleaning.rejected_quotes(raw_quotes(spark, tables_dir))
+    out = fresh_location(spark, "rejected")
+    rejected.write.parquet(out)
+    return spark.read.schema(rejected.schema).parquet(out)
+
+
+def publish_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sent and failed quotes of each one-minute publishing batch."""
+    target, outcomes = fresh_location(spark, "messages"), fresh_location(spark, "outcomes")
+    return messages.publish_batches(raw_quotes(spark, tables_dir), target, outcomes)

@@ -42,6 +42,29 @@ def publish_messages(messages: DataFrame, target: str, fmt: str = "parquet") ->
     return int(sent.get.get("n", 0) or 0)
 
 
+def publish_batches(quotes: DataFrame, target: str, outcomes: str, seconds: int = 60) -> DataFrame:
+    """Publish quotes in batches by arrival time and record what became of each.
+
+    A batch holds the quotes that landed in one interval of ``seconds`` since the
+    epoch.  A quote without a ticker has no key: it is not sent and counts as failed.
+    The messages go to ``target``; then one row per quote goes to ``outcomes`` in the
+    layout that ``delivery_stats`` reads, so a failed write leaves no claim of success.
+    Returns records, sent and failed per batch.
+    """
+    has_key = F.coalesce(F.col("ticker") != "", F.lit(False))
+    publish_messages(encode_messages(quotes.where(has_key)), target)
+    batch_id = F.floor(F.unix_micros("landed_at") / F.lit(seconds * 1_000_000))
+    quotes.select(
+        batch_id.alias("batch_id"), "ticker", F.col("landed_at").alias("sent_at"), has_key.alias("ok"),
+        F.when(~has_key, "missing_key").alias("error_code"),
+    ).write.mode("append").parquet(outcomes)
+    return (
+        quotes.sparkSession.read.parquet(outcomes)
+        .groupBy("batch_id", F.timestamp_seconds(F.col("batch_id") * seconds).alias("batch_start"))
+        .agg(F.count(F.lit(1)).alias("records"), F.count_if("ok").alias("sent"), F.count_if(~F.col("ok")).alias("failed"))
+    )
+
+
 def read_published(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
     """Messages of a folder target, in per-key publishing order."""
     return spark.read.format(fmt).load(target)
