@@ -47,6 +47,22 @@ def test_held_out_texts_with_structure_score_better_than_by_words_alone(document
     assert sum(r.score for r in got) > 0.8 * sum(r.base_score for r in got)
 
 
+def test_scores_do_not_depend_on_the_size_of_the_word_table(documents, monkeypatch):
+    rng = random.Random(3)
+    often = [f"w{i} x{i} y{i}" for i in range(40)]
+    rows = [(i, " ".join([*rng.choices(often, k=9), f"once{i}", f"then{i}", *rng.choices(often, k=4)])) for i in range(120)]
+    rows += [(7, rows[7][1]), (None, rows[8][1])]
+
+    def scores(most):
+        monkeypatch.setattr(lm, "FREQUENT_WORDS", most)
+        got = lm.score_texts(documents(rows), F.coalesce(F.col("doc_id"), F.lit(0)) % 10 == 0).collect()
+        return sorted((r.doc_id or -1, r.score) for r in got)
+
+    whole = scores(1_000_000)
+    for most in (50, 0):
+        assert np.allclose(scores(most), whole, rtol=1e-9)
+
+
 def test_filter_reads_levels_back(spark):
     frame = spark.range(1, 20001).select((F.xxhash64("id")).alias("gram"), (F.col("id") % 50 + 1).alias("n"))
     stored = lm.build_filter(frame)

@@ -1,15 +1,15 @@
 """A bigram language model in a log-frequency Bloom filter.
 
 Counts of words and word pairs are gathered over all training texts.  The filter
-does not hold counts but levels: an n-gram whose logarithmic count reaches level q
+holds the pairs, not with counts but with levels: a pair whose logarithmic count reaches level q
 is stored with each level up to q, so its count is read back by probing level after level
-until one is missing.  The filter grows with the n-grams up to a fixed limit and is
-sent to all workers.
+until one is missing.  The filter grows with the pairs and is sent to all workers.
 
 The probability of a word is interpolated from the pair and the word alone.
-Beside the model's score stands that of exact word counts.  Frequent words
-are looked up in a table of bounded size; the rest is joined, which is little, because rare
-words are rare.
+Beside the model's score stands that of the words alone.  Word counts are exact in both.
+Frequent words are looked up in a table of bounded size; the rest is joined, which is little,
+because rare words are rare.  A pair that holds a rare word waits for that join, unless the pair
+is unknown: then it adds the same whatever its words are.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from tickerlake.session import ensure_checkpoint_dir
 ADDED = 0.1
 PAIR_WEIGHT = 0.1
 BASE = 1.5  # ratio of the counts of neighbouring levels
-LEAST_COUNT = 2  # n-grams seen once are left to smoothing
+LEAST_COUNT = 2  # pairs seen once are left to smoothing
 FREQUENT_WORDS = 1_000_000
 BLOCK_BITS = 2**16
 MOST_BLOCKS = 2**14  # 128 MB
@@ -89,6 +90,10 @@ def _levels(counts: np.ndarray) -> np.ndarray:
     return 1 + np.floor(np.log(np.maximum(counts, LEAST_COUNT) / LEAST_COUNT) / np.log(BASE) + 1e-9).astype(np.int64)
 
 
+def _middle(level: np.ndarray) -> np.ndarray:
+    return np.where(level > 0, LEAST_COUNT * BASE ** (level - 0.5), 0.0)
+
+
 def _places(grams: np.ndarray, level: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
     """The block of each n-gram and its four bits there for a level."""
     block = (_mixed(grams) % np.uint64(blocks)).astype(np.int64)
@@ -104,6 +109,9 @@ class LogFrequencyFilter:
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
         """The middle of the range of counts of each n-gram's level; 0 if absent."""
+        return _middle(self.levels(grams))
+
+    def levels(self, grams: np.ndarray) -> np.ndarray:
         level = np.zeros(len(grams), np.int64)
         left = np.arange(len(grams))
         while len(left) and self.blocks:
@@ -111,7 +119,7 @@ class LogFrequencyFilter:
             at = block[:, None] * BLOCK_BITS + bits
             left = left[((self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1).all(1)]
             level[left] += 1
-        return np.where(level > 0, LEAST_COUNT * BASE ** (level - 0.5), 0.0)
+        return level
 
 
 def build_filter(counts: DataFrame) -> LogFrequencyFilter:
@@ -184,7 +192,7 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
 
     ``held_out`` is a boolean column expression over ``docs``.  Returns ``doc_id``,
     ``held_out``, ``n_tokens`` (words and the end), ``n_known`` (tokens seen in
-    training), ``train_tokens``, ``base_score`` (exact word counts) and ``score`` (the model), both
+    training), ``train_tokens``, ``base_score`` (the words alone) and ``score`` (the model), both
     log10 probabilities.  A null text is empty and has its end only.
     Repeated rows count each time in training and get the same scores.  If nothing is
     trained on, all words are equally unlikely.
@@ -200,17 +208,18 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     pairs = count_ngrams(training, pairs=True).where(F.col("n") >= LEAST_COUNT).checkpoint()
     n, v = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     scale = np.log10(n + ADDED * (v + 1))
-    shared = docs.sparkSession.sparkContext.broadcast((*_frequent(words), build_filter(words.union(pairs))))
+    grams, counts = _frequent(words)
+    # The start of a text stands behind the frequent words.
+    frequent = docs.sparkSession.sparkContext.broadcast((grams, np.append(counts, n)))
+    shared = docs.sparkSession.sparkContext.broadcast(build_filter(pairs))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, counts, stored = shared.value
+    def gains(level: np.ndarray, word: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """What the pairs add to the log-probabilities of the words alone."""
+        share = np.minimum(1.0, _middle(level) / np.maximum(before, 1))
+        return np.log10(PAIR_WEIGHT * share * 10**scale / (word + ADDED) + 1 - PAIR_WEIGHT)
 
-        def exact(tokens: np.ndarray) -> np.ndarray:
-            """Counts of frequent words; -1 for the others."""
-            if not len(grams):
-                return np.full(len(tokens), -1)
-            at = np.minimum(np.searchsorted(grams, tokens), len(grams) - 1)
-            return np.where(grams[at] == tokens, counts[at], -1)
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (grams, counts), stored = frequent.value, shared.value
 
         def scores(texts: list[bytes]) -> list[pa.Array]:
             """Columns for some texts, computed over all their tokens together."""
@@ -218,23 +227,27 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
             sizes = np.array([len(t) for t in own])
             starts = np.cumsum(sizes) - sizes
             tokens = np.concatenate(own)
-            seen = exact(tokens)
-            rare = seen < 0
-            single = np.where(rare, 0.0, seen)
-            single[rare] = stored.counts(tokens[rare])
-            before = np.roll(single, 1)
-            before[starts] = n  # the start has no count of its own
-            share = np.minimum(1.0, stored.counts(_pairs(tokens, starts)) / np.maximum(before, 1))
-            alone = np.log10(single + ADDED) - scale
-            model = np.log10(PAIR_WEIGHT * share + (1 - PAIR_WEIGHT) * 10**alone)
-            known = np.where(rare, 0.0, alone) - np.where(rare, scale, 0.0)
+            # A frequent word's place in the table, or the inverted number of a rare word in its text.
+            word = np.minimum(np.searchsorted(grams, tokens), max(0, len(grams) - 1))
+            rare = grams[word] != tokens if len(grams) else np.ones(len(tokens), bool)
             ends = np.append(0, np.cumsum(np.add.reduceat(rare.astype(np.int64), starts))).astype(np.int32)
+            alone = np.where(rare, 0.0, np.log10(counts[word] + ADDED)) - scale
+            word[rare] = ~(np.arange(ends[-1]) - np.repeat(ends[:-1], np.diff(ends)))
+            before = np.roll(word, 1)
+            before[starts] = len(grams)
+            level = stored.levels(_pairs(tokens, starts))
+            waits = (level > 0) & ((word < 0) | (before < 0))
+            known = [counts[np.maximum(place, 0)] for place in (word, before)]
+            gain = np.where(waits, 0.0, gains(level, *known))
+            waiting = np.stack([level, word, before], 1)[waits].astype(np.int32)
+            cuts = np.append(0, 3 * np.cumsum(np.add.reduceat(waits.astype(np.int64), starts))).astype(np.int32)
             return [
                 pa.array(sizes),
                 pa.array(sizes - np.diff(ends)),
-                pa.array(np.add.reduceat(known, starts)),
-                pa.array(np.add.reduceat(model, starts)),
+                pa.array(np.add.reduceat(alone, starts)),
+                pa.array(np.add.reduceat(gain, starts)),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens[rare])),
+                pa.ListArray.from_arrays(pa.array(cuts), pa.array(waiting.ravel())),
             ]
 
         for batch in batches:
@@ -245,7 +258,7 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
                 ids = [batch.column(i).slice(a, b - a) for i in (0, 2, 3)]
                 yield pa.RecordBatch.from_arrays(
                     [*ids, *scores(texts[a:b])],
-                    ["doc_id", "held_out", "row", "n_tokens", "n_frequent", "frequent_score", "score", "rare"],
+                    ["doc_id", "held_out", "row", "n_tokens", "n_frequent", "frequent_score", "gain", "rare", "waiting"],
                 )
 
     scored = (
@@ -253,26 +266,47 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
         .mapInArrow(
             score,
             "doc_id long, held_out boolean, row long, n_tokens long, n_frequent long, frequent_score double,"
-            " score double, rare array<long>",
+            " gain double, rare array<long>, waiting array<int>",
         )
         .checkpoint()
     )
+    # Counts of the rare words of each text in their order.  Repeated rows have them once.
     rest = (
         scored.select("row", F.posexplode("rare").alias("pos", "gram"))
         .join(words, "gram", "left")
         .groupBy("row")
-        # A row repeated r times adds the same r times.
-        .agg(
-            (F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)) / F.count_if(F.col("pos") == 0)).alias("rare_score"),
-            (F.count("n") / F.count_if(F.col("pos") == 0)).cast("long").alias("n_rare"),
-        )
+        .agg(F.array_sort(F.collect_set(F.struct("pos", F.coalesce("n", F.lit(0)).alias("n"))))["n"].alias("rare_counts"))
     )
-    return scored.join(rest, "row", "left").select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(int(n)).cast("long").alias("train_tokens"),
-        (F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"),
-        "score",
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = frequent.value[1]
+        for batch in batches:
+            doc_id, held, n_tokens, n_known, base, gain, waiting, rare = batch.columns
+            sizes = pc.fill_null(pc.list_value_length(rare), 0).to_numpy(zero_copy_only=False)
+            starts, rare = np.cumsum(sizes) - sizes, rare.flatten().to_numpy(zero_copy_only=False)
+            of = np.repeat(np.arange(len(sizes)), sizes)
+            total = lambda of, values: np.bincount(of, values, len(sizes))
+            base = base.to_numpy() + total(of, np.log10(rare + ADDED))
+            n_known = n_known.to_numpy() + total(of, rare > 0).astype(np.int64)
+            of = np.repeat(np.arange(len(sizes)), pc.list_value_length(waiting).to_numpy() // 3)
+            level, word, before = waiting.flatten().to_numpy().reshape(-1, 3).T
+
+            def count(place: np.ndarray) -> np.ndarray:
+                found, late = counts[np.maximum(place, 0)], place < 0
+                found[late] = rare[starts[of[late]] + ~place[late]]
+                return found
+
+            score = base + gain.to_numpy() + total(of, gains(level, count(word), count(before)))
+            yield pa.RecordBatch.from_arrays(
+                [doc_id, held, n_tokens, *map(pa.array, (n_known, np.full(len(sizes), int(n)), base, score))],
+                ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
+            )
+
+    return (
+        scored.join(rest, "row", "left")
+        .select("doc_id", "held_out", "n_tokens", "n_frequent", "frequent_score", "gain", "waiting", "rare_counts")
+        .mapInArrow(
+            finish,
+            "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
+        )
     )
