@@ -63,6 +63,19 @@ def test_scores_do_not_depend_on_the_size_of_the_word_table(documents, monkeypat
         assert np.allclose(scores(most), whole, rtol=1e-9)
 
 
+def test_scores_do_not_depend_on_the_slices_of_the_filter(documents, monkeypatch):
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(3000)}" for _ in range(150)) for _ in range(150)]
+    rows = [(i, texts[i % 150]) for i in range(300)]
+    rows += [(5, texts[5]), (300, " ".join(f"w{rng.randrange(3000)}" for _ in range(5000)))]
+    held = F.col("doc_id") == 300
+    monkeypatch.setattr(lm, "FREQUENT_WORDS", 1000)
+    scores = lambda: sorted((r.doc_id, r.score) for r in lm.score_texts(documents(rows), held).collect())
+    whole = scores()
+    monkeypatch.setattr(lm, "SLICE_BLOCKS", 1)
+    assert np.allclose(scores(), whole, rtol=1e-9)
+
+
 def test_filter_reads_levels_back(spark):
     frame = spark.range(1, 20001).select((F.xxhash64("id")).alias("gram"), (F.col("id") % 50 + 1).alias("n"))
     stored = lm.build_filter(frame)

@@ -3,7 +3,8 @@
 Counts of words and word pairs are gathered over all training texts.  The filter
 holds the pairs, not with counts but with levels: a pair whose logarithmic count reaches level q
 is stored with each level up to q, so its count is read back by probing level after level
-until one is missing.  The filter grows with the pairs and is sent to all workers.
+until one is missing.  The filter grows with the pairs.  It is sent to all workers in slices of
+bounded size, and each slice is probed for its own pairs in a pass over the texts.
 
 The probability of a word is interpolated from the pair and the word alone.
 Beside the model's score stands that of the words alone.  Word counts are exact in both.
@@ -15,6 +16,7 @@ is unknown: then it adds the same whatever its words are.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ BASE = 1.5  # ratio of the counts of neighbouring levels
 LEAST_COUNT = 2  # pairs seen once are left to smoothing
 FREQUENT_WORDS = 1_000_000
 BLOCK_BITS = 2**16
-MOST_BLOCKS = 2**14  # 128 MB
+SLICE_BLOCKS = 2**14  # 128 MB
 BITS_PER_LEVEL = 10
 _GATHER = 2_500_000  # tokens counted at once
 _SCORED_BYTES = 2_000_000  # of texts scored at once
@@ -91,7 +93,8 @@ def _levels(counts: np.ndarray) -> np.ndarray:
 
 
 def _middle(level: np.ndarray) -> np.ndarray:
-    return np.where(level > 0, LEAST_COUNT * BASE ** (level - 0.5), 0.0)
+    """The middle of the range of counts of a level; 0 for level 0."""
+    return np.append(0.0, LEAST_COUNT * BASE ** (np.arange(level.max(initial=0)) + 0.5))[level]
 
 
 def _places(grams: np.ndarray, level: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,10 +105,16 @@ def _places(grams: np.ndarray, level: np.ndarray, blocks: int) -> tuple[np.ndarr
 
 
 class LogFrequencyFilter:
-    """Reads quantised counts by repeated membership probes."""
+    """Reads quantised counts by repeated membership probes.  Holds the blocks from
+    ``first`` on, of ``blocks`` in all."""
 
-    def __init__(self, bits: np.ndarray):
-        self.bits, self.blocks = bits, len(bits) * 8 // BLOCK_BITS
+    def __init__(self, bits: np.ndarray, first: int, blocks: int):
+        self.bits, self.first, self.blocks = bits, first, blocks
+
+    def holds(self, grams: np.ndarray) -> np.ndarray:
+        """Whether an n-gram belongs to these blocks, stored or not."""
+        block = (_mixed(grams) % np.uint64(self.blocks)).astype(np.int64) - self.first
+        return (block >= 0) & (block < len(self.bits) * 8 // BLOCK_BITS)
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
         """The middle of the range of counts of each n-gram's level; 0 if absent."""
@@ -113,33 +122,37 @@ class LogFrequencyFilter:
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
         level = np.zeros(len(grams), np.int64)
-        left = np.arange(len(grams))
-        while len(left) and self.blocks:
+        left = np.flatnonzero(self.holds(grams))
+        while len(left):
             block, bits = _places(grams[left], level[left] + 1, self.blocks)
-            at = block[:, None] * BLOCK_BITS + bits
+            at = (block - self.first)[:, None] * BLOCK_BITS + bits
             left = left[((self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1).all(1)]
             level[left] += 1
         return level
 
 
-def build_filter(counts: DataFrame) -> LogFrequencyFilter:
-    """The filter of n-grams (``gram``, ``n``) counted twice or more.
-
-    Each task fills the blocks of its own n-grams; at most :data:`MOST_BLOCKS`
-    blocks of 8 KB reach the driver.  Beyond that size more absent n-grams are
-    taken for present ones."""
+def filter_blocks(counts: DataFrame) -> int:
+    """How many blocks of 8 KB the filter of n-grams (``gram``, ``n``) needs."""
     level = 1 + F.floor(F.log(F.col("n") / LEAST_COUNT) / F.log(F.lit(BASE)) + 1e-9)
+    total = counts.where(F.col("n") >= LEAST_COUNT).agg(F.sum(level)).first()[0] or 0
+    return max(1, -(-int(total) * BITS_PER_LEVEL // BLOCK_BITS))
+
+
+def build_filter(counts: DataFrame, first: int = 0, blocks: int | None = None) -> LogFrequencyFilter:
+    """A slice of the filter of n-grams (``gram``, ``n``) counted twice or more:
+    at most :data:`SLICE_BLOCKS` blocks from ``first`` on.
+
+    Each task fills the blocks of its own n-grams; only the slice reaches the driver."""
     stored = counts.where(F.col("n") >= LEAST_COUNT)
-    total = stored.agg(F.sum(level)).first()[0] or 0
-    blocks = min(MOST_BLOCKS, -(-int(total) * BITS_PER_LEVEL // BLOCK_BITS))
-    if not blocks:
-        return LogFrequencyFilter(np.zeros(0, np.uint8))
+    blocks = blocks or filter_blocks(counts)
+    size = min(SLICE_BLOCKS, blocks - first)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams = batch.column(0).to_numpy()
             block = (_mixed(grams) % np.uint64(blocks)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(block), *batch.columns], ["block", "gram", "n"])
+            placed = pa.RecordBatch.from_arrays([pa.array(block), *batch.columns], ["block", "gram", "n"])
+            yield placed.filter(pa.array((block >= first) & (block < first + size)))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled: dict[int, np.ndarray] = {}
@@ -157,7 +170,7 @@ def build_filter(counts: DataFrame) -> LogFrequencyFilter:
             packed = np.packbits(bits, bitorder="little").tobytes()
             yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([packed])], ["block", "bits"])
 
-    parts = max(1, min(blocks, int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    parts = max(1, min(size, int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     rows = (
         stored.select("gram", "n")
         .mapInArrow(place, "block int, gram long, n long")
@@ -165,10 +178,10 @@ def build_filter(counts: DataFrame) -> LogFrequencyFilter:
         .mapInArrow(fill, "block int, bits binary")
         .toArrow()
     )
-    bits = np.zeros((blocks, BLOCK_BITS // 8), np.uint8)
+    bits = np.zeros((size, BLOCK_BITS // 8), np.uint8)
     for block, packed in zip(rows.column("block").to_pylist(), rows.column("bits")):
-        bits[block] = np.frombuffer(packed.as_buffer(), np.uint8)
-    return LogFrequencyFilter(bits.ravel())
+        bits[block - first] = np.frombuffer(packed.as_buffer(), np.uint8)
+    return LogFrequencyFilter(bits.ravel(), first, blocks)
 
 
 def _frequent(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -211,15 +224,14 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     grams, counts = _frequent(words)
     # The start of a text stands behind the frequent words.
     frequent = docs.sparkSession.sparkContext.broadcast((grams, np.append(counts, n)))
-    shared = docs.sparkSession.sparkContext.broadcast(build_filter(pairs))
 
     def gains(level: np.ndarray, word: np.ndarray, before: np.ndarray) -> np.ndarray:
         """What the pairs add to the log-probabilities of the words alone."""
         share = np.minimum(1.0, _middle(level) / np.maximum(before, 1))
         return np.log10(PAIR_WEIGHT * share * 10**scale / (word + ADDED) + 1 - PAIR_WEIGHT)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (grams, counts), stored = frequent.value, shared.value
+    def score(batches: Iterator[pa.RecordBatch], stored: LogFrequencyFilter) -> Iterator[pa.RecordBatch]:
+        grams, counts = frequent.value
 
         def scores(texts: list[bytes]) -> list[pa.Array]:
             """Columns for some texts, computed over all their tokens together."""
@@ -235,10 +247,11 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
             word[rare] = ~(np.arange(ends[-1]) - np.repeat(ends[:-1], np.diff(ends)))
             before = np.roll(word, 1)
             before[starts] = len(grams)
-            level = stored.levels(_pairs(tokens, starts))
+            linked = _pairs(tokens, starts)
+            level = stored.levels(linked)
             waits = (level > 0) & ((word < 0) | (before < 0))
             known = [counts[np.maximum(place, 0)] for place in (word, before)]
-            gain = np.where(waits, 0.0, gains(level, *known))
+            gain = np.where(waits | ~stored.holds(linked), 0.0, gains(level, *known))
             waiting = np.stack([level, word, before], 1)[waits].astype(np.int32)
             cuts = np.append(0, 3 * np.cumsum(np.add.reduceat(waits.astype(np.int64), starts))).astype(np.int32)
             return [
@@ -261,18 +274,35 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
                     ["doc_id", "held_out", "row", "n_tokens", "n_frequent", "frequent_score", "gain", "rare", "waiting"],
                 )
 
-    scored = (
-        rows.select("doc_id", "text", "held_out", F.xxhash64("doc_id", "text").alias("row"))
-        .mapInArrow(
-            score,
+    keyed = rows.select("doc_id", "text", "held_out", F.xxhash64("doc_id", "text").alias("row"))
+    blocks, passes = filter_blocks(pairs), []
+    for first in range(0, blocks, SLICE_BLOCKS):
+        shared = docs.sparkSession.sparkContext.broadcast(build_filter(pairs, first, blocks))
+        part = keyed.mapInArrow(
+            lambda batches: score(batches, shared.value),
             "doc_id long, held_out boolean, row long, n_tokens long, n_frequent long, frequent_score double,"
             " gain double, rare array<long>, waiting array<int>",
         )
-        .checkpoint()
-    )
+        if first:  # the first pass has all that does not depend on pairs
+            part = part.select("row", F.lit(first).alias("first"), "gain", "waiting")
+        passes.append(part.checkpoint())
+        shared.destroy()
+    scored = passes[0]
+    if len(passes) > 1:
+        more = (
+            reduce(DataFrame.union, passes[1:])
+            .dropDuplicates(["row", "first"])
+            .groupBy("row")
+            .agg(F.sum("gain").alias("more_gain"), F.flatten(F.collect_list("waiting")).alias("more_waiting"))
+        )
+        scored = scored.join(more, "row").select(
+            "doc_id", "held_out", "row", "n_tokens", "n_frequent", "frequent_score", "rare",
+            (F.col("gain") + F.col("more_gain")).alias("gain"),
+            F.concat("waiting", "more_waiting").alias("waiting"),
+        )
     # Counts of the rare words of each text in their order.  Repeated rows have them once.
     rest = (
-        scored.select("row", F.posexplode("rare").alias("pos", "gram"))
+        passes[0].select("row", F.posexplode("rare").alias("pos", "gram"))
         .join(words, "gram", "left")
         .groupBy("row")
         .agg(F.array_sort(F.collect_set(F.struct("pos", F.coalesce("n", F.lit(0)).alias("n"))))["n"].alias("rare_counts"))
