@@ -3,6 +3,8 @@
 A tokenizer's vocabulary spells words in few tokens and random characters in many.
 A long string with few characters per token is therefore reported as random,
 unless its form says that it is a digest or an identifier, which are random but public.
+In a path or a compound name, ordinary words around a secret would hide it, so
+the parts of such a string are judged too.
 """
 
 from __future__ import annotations
@@ -31,6 +33,14 @@ PUBLIC = re.compile(
     r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
     r"|sha(1|224|256|384|512)-[a-z0-9+/]+=*|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})"
 )
+# The same as parts of a longer string, where a digest ends by its length.
+PUBLIC_PART = re.compile(
+    r"(?i:(?<![a-z0-9])([0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
+    r"|sha(1-[a-z0-9+/]{27}|224-[a-z0-9+/]{38}|256-[a-z0-9+/]{43}|384-[a-z0-9+/]{64}|512-[a-z0-9+/]{86})={0,2}"
+    r"|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})(?![a-z0-9]))"
+)
+PART = re.compile(r"[A-Za-z0-9]+")
+LEAST_LENGTH = 20
 # Characters per token below which a string counts as random.
 RANDOM_RATIO = 2.0
 KINDS = ("assign", "access", "hex", "random")
@@ -51,16 +61,41 @@ def known_spans(text: str) -> list[Span]:
     return found + [Span(m.start(), 2, m.end()) for m in HEX.finditer(text)]
 
 
+def random_parts(text: str, start: int, end: int, count_tokens) -> Iterator[tuple[int, int]]:
+    """Neighbouring parts of a string that are random together.  A part weighs what its
+    tokens exceed those of ordinary words by; a stretch ends where it weighs most."""
+    parts = [(*m.span(), RANDOM_RATIO * count_tokens(m[0]) - len(m[0])) for m in PART.finditer(text, start, end)]
+    first = 0
+    while first < len(parts):
+        weight, most, last = 0.0, 0.0, first
+        for i in range(first, len(parts)):
+            weight += parts[i][2]
+            if weight <= 0:
+                break
+            if weight > most:
+                most, last = weight, i
+        if most and parts[last][1] - parts[first][0] >= LEAST_LENGTH:
+            yield parts[first][0], parts[last][1]
+        first = last + 1
+
+
 def random_spans(text: str, known: list[Span], count_tokens) -> list[Span]:
-    """Long strings with few characters per token, apart from public forms and
-    from what a known form already covers."""
+    """Long strings with few characters per token, or such parts of them, apart from
+    public forms and from what a known form already covers."""
     found = []
     for m in CANDIDATE.finditer(text):
         a, b = m.span()
-        if any(s.start < b and a < s.end for s in known) or PUBLIC.fullmatch(m[0]):
+        if PUBLIC.fullmatch(m[0]):
             continue
-        if b - a < RANDOM_RATIO * count_tokens(m[0]):
+        covered = [(s.start, s.end) for s in known if s.start < b and a < s.end]
+        covered += [p.span() for p in PUBLIC_PART.finditer(text, a, b)]
+        if not covered and b - a < RANDOM_RATIO * count_tokens(m[0]):
             found.append(Span(a, 3, b))
+            continue
+        for start, end in sorted([*covered, (b, b)]):
+            if start - a >= LEAST_LENGTH:
+                found += [Span(x, 3, y) for x, y in random_parts(text, a, start, count_tokens)]
+            a = max(a, end)
     return found
 
 
