@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import bpe, exact, lm, mixing, passages, quality, secrets, simhash, suffixes
+from tickerlake.llm import (
+    bpe,
+    collocations,
+    exact,
+    forest,
+    lm,
+    mixing,
+    passages,
+    quality,
+    secrets,
+    simhash,
+    suffixes,
+    whitening,
+)
 from tickerlake.session import read_table
 
 
@@ -83,3 +96,29 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def shared_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages that documents share, word for word or nearly so."""
     return passages.shared_passages(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's coordinates along the 32 strongest components, one row for each.
+
+    ``deviation`` is null if it does not fit a long."""
+    found = whitening.whiten(read_table(spark, tables_dir, "embeddings"), components=32)
+    return found.select("*", F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "n",
+        F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("value").alias("whitened"),
+        F.col("explained")[F.col("at")].alias("explained"),
+        "identity_error",
+    )
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"), least=30, best=2000)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents linked by equal shares of four-word shingles, and which of them stay."""
+    return forest.similar_texts(read_table(spark, tables_dir, "documents"), shingle_words=4, percent=80)
