@@ -5,11 +5,13 @@
     python -m tickerlake report NAME --table TABLE [--year Y] [--month M]
                                 [--day YYYY-MM-DD] [--results PATH] [--format csv]
     python -m tickerlake register --table TABLE [--database DB] [--name NAME]
+    python -m tickerlake compact --table TABLE
 
 ``process`` runs the ETL once and prints the stage counts; ``incremental``
 processes files landed since its previous run; ``report`` runs one report
 over the processed table and prints it or exports it; ``register`` declares
-the catalog table and recovers its partitions.
+the catalog table and recovers its partitions; ``compact`` merges the small files
+that appends left in the processed table.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import SparkSession
 from tickerlake.plans import etl, reports
 from tickerlake.schemas import LANDED_QUOTE_SCHEMA
 from tickerlake.session import ensure_utc
-from tickerlake.sources import lake, raw_zone
+from tickerlake.sources import compaction, lake, raw_zone
 from tickerlake.streaming import incremental
 
 # Report name -> (function, parameters it takes).
@@ -72,6 +74,8 @@ def _parser() -> argparse.ArgumentParser:
     reg.add_argument("--table", required=True)
     reg.add_argument("--database", default=lake.DEFAULT_DATABASE)
     reg.add_argument("--name", default=lake.DEFAULT_TABLE)
+    com = sub.add_parser("compact", help="merge small files of the processed table")
+    com.add_argument("--table", required=True)
     return p
 
 
@@ -102,4 +106,6 @@ def main(argv: list[str] | None = None) -> int:
             result.show(args.rows, truncate=False)
     elif args.command == "register":
         lake.register_table(spark, args.table, args.database, args.name)
+    elif args.command == "compact":
+        compaction.compact_table(spark, args.table)
     return 0
