@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.operators import cleaning, indicators, monitoring, quotes
+from tickerlake.operators import cleaning, indicators, lateness, monitoring, quotes
 from tickerlake.plans import daily, etl, reports
 from tickerlake.schemas import LANDED_QUOTE_SCHEMA
 from tickerlake.session import ensure_utc, fresh_location, read_table
@@ -518,3 +518,8 @@ def publish_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sent and failed quotes of each one-minute publishing batch."""
     target, outcomes = fresh_location(spark, "messages"), fresh_location(spark, "outcomes")
     return messages.publish_batches(raw_quotes(spark, tables_dir), target, outcomes)
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late ticks per landing hour, their delay, and the ticks recomputed for them."""
+    return lateness.late_arrivals(raw_quotes(spark, tables_dir))
