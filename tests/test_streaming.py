@@ -11,7 +11,7 @@ from tests.conftest import quote, raw_frame, series
 from tickerlake.operators import monitoring, quotes
 from tickerlake.plans.etl import processed_ticks
 from tickerlake.sources.lake import read_processed
-from tickerlake.streaming import alarms, dedupe, incremental, quote_stream, snapshots
+from tickerlake.streaming import alarms, changelog, dedupe, incremental, quote_stream, snapshots
 
 UTC = dt.timezone.utc
 
@@ -74,7 +74,7 @@ def test_months_to_repair(spark):
 
 
 def test_stop_while_the_table_is_written_loses_nothing(spark, scratch, monkeypatch):
-    first, second = series([10.0, 11.0, 12.0]), [quote(timestamp="2026-01-20T15:00:00Z", close=13.0)]
+    first, second = series([10.0, 11.0, 12.0]), [quote(timestamp="2026-01-02T15:00:00Z", close=13.0)]
     landing, table, state = (os.path.join(scratch, n) for n in ("landing", "table", "state"))
     land(raw_frame(spark, first), landing)
     incremental.process_incremental(spark, landing, table, state)
@@ -95,6 +95,64 @@ def test_stop_while_the_table_is_written_loses_nothing(spark, scratch, monkeypat
     same_rows(read_processed(spark, table), processed_ticks(raw_frame(spark, first + second)))
 
 
+def test_ticks_in_order_read_and_rewrite_nothing(spark, scratch, monkeypatch):
+    t0 = dt.datetime(2026, 1, 30, 23, 30, tzinfo=UTC)
+    rows = series([100.0 + i % 9 for i in range(60)], start=t0) + series([5.0 + i % 4 for i in range(60)], ticker="B", start=t0)
+    landing, table, state = (os.path.join(scratch, n) for n in ("landing", "table", "state"))
+    hour = lambda i: rows[i * 15 : i * 15 + 15] + rows[60 + i * 15 : 75 + i * 15]
+
+    def files():
+        return {os.path.join(at, f) for at, _, names in os.walk(table) for f in names if f.endswith(".parquet")}
+
+    def no_history(*_):
+        raise AssertionError("history was read")
+
+    monkeypatch.setattr(incremental, "_history", no_history)
+    for i in range(4):
+        before = files()
+        land(raw_frame(spark, hour(i)), landing)
+        incremental.process_incremental(spark, landing, table, state)
+        assert before < files()
+    same_rows(read_processed(spark, table), processed_ticks(raw_frame(spark, rows)))
+
+
+def test_stop_after_an_append_doubles_nothing(spark, scratch, monkeypatch):
+    first, second = series([10.0, 11.0, 12.0]), [quote(timestamp="2026-01-20T15:00:00Z", close=13.0)]
+    landing, table, state = (os.path.join(scratch, n) for n in ("landing", "table", "state"))
+    changes = os.path.join(state, "changes")
+    run = lambda: incremental.stream_indicators(spark, landing, table, state, trigger={"availableNow": True}).awaitTermination()
+    land(raw_frame(spark, first), landing)
+    run()
+    land(raw_frame(spark, second), landing)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "_new_tails", stop)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    assert read_processed(spark, table).count() == 4
+    run()
+    want = processed_ticks(raw_frame(spark, first + second))
+    same_rows(read_processed(spark, table), want)
+    assert spark.read.parquet(changes).where("batch_id = 1").count() == 4
+
+
+def test_state_is_folded_without_losing_a_key(spark, scratch, monkeypatch):
+    monkeypatch.setattr(changelog, "FOLD_AFTER", 3)
+    want = {}
+    for batch in range(12):
+        rows = [(f"k{batch % 5}", batch), (f"only{batch}", -batch)]
+        for _ in range(2):  # an attempt that is repeated
+            changelog.write_state(spark.createDataFrame(rows, "k string, v int"), scratch, ["k"], "k string, v int", batch)
+        want |= dict(rows)
+        got = changelog.read_state(spark, scratch, ["k"], "k string, v int", batch + 1).collect()
+        assert dict(map(tuple, got)) == want and len(got) == len(want)
+        assert len(changelog._state_folders(spark, scratch, batch + 1)) <= 4
+    assert os.path.isdir(os.path.join(scratch, "whole"))
+
+
 def test_stream_indicators_with_restart(spark, scratch):
     rows = series([100.0 + (i % 7) for i in range(60)], volumes=[100 + i for i in range(60)])
     rows += [quote(timestamp="2026-01-05T14:30:00+00:00", volume=100_000,
