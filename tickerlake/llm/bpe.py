@@ -53,9 +53,10 @@ def split_pattern() -> re.Pattern:
     )
 
 
-# Words and arcs that a worker remembers.
-_REMEMBERED_WORDS = 250_000
-_REMEMBERED_ARCS = 1_000_000
+# Words that a worker remembers.
+_REMEMBERED_WORDS = 140_000
+# Places in the table of arcs (8 bytes each), a prime.
+_ARC_PLACES = 1_048_573
 
 
 def _byte_letters() -> dict[str, int]:
@@ -91,7 +92,8 @@ class TokenAutomaton:
         for token in self.spelled:
             starts.setdefault(token[:3], {1, 2}).add(len(token))
         self.lengths = {s: tuple(sorted(n, reverse=True)) for s, n in starts.items()}
-        self.arcs: dict[tuple[int, int], bool] = {}
+        # Arcs met so far: at a place found from both tokens, the pair and whether the automaton has the arc.
+        self.arcs = array("q", bytes(8 * _ARC_PLACES))
 
     def _has_arc(self, last: int, label: int, step: int) -> bool:
         """Whether the state that ``last`` leads to after ``step`` merges has
@@ -123,13 +125,11 @@ class TokenAutomaton:
                     continue
                 if not ids:
                     break
-                arc = (ids[-1], label)
-                known = arcs.get(arc)
-                if known is None:
-                    if len(arcs) >= _REMEMBERED_ARCS:
-                        arcs.clear()
-                    known = arcs[arc] = self._has_arc(*arc, len(self.labels))
-                if known:
+                arc = (ids[-1] << 32 | label) + 1  # an empty place is no arc
+                place = arc % _ARC_PLACES
+                if arcs[place] >> 1 != arc:
+                    arcs[place] = arc << 1 | self._has_arc(ids[-1], label, len(self.labels))
+                if arcs[place] & 1:
                     break
             else:  # a dead end: back before the last token, and on with a shorter one
                 dead.add(at)
@@ -174,7 +174,7 @@ class Encoder:
         self.special = automaton.special
         self.marks = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.split = split_pattern().findall
-        self.word = _Remembered(lambda w: array("i", automaton.encode_word(w.encode())).tobytes(), 100_000).__getitem__
+        self.word = _Remembered(lambda w: array("i", automaton.encode_word(w.encode())).tobytes(), _REMEMBERED_WORDS // 2).__getitem__
         # A word never runs on past a space that follows another character, so a
         # text can be cut before such spaces first, which is much cheaper than the pattern.
         self.after_space = _Remembered(lambda part: self.words(" " + part), _REMEMBERED_WORDS).__getitem__
