@@ -219,13 +219,6 @@ def test_snapshot_stream_equals_batch(spark, scratch):
     snapshots.stream_snapshot_picks(stream, watch, changes, ckpt).awaitTermination()
     same_rows(snapshots.current_snapshots(spark, changes, profiles),
               quotes.snapshot_quotes(bars, profiles, watch))
-    # In-order bars with a watermark give the same snapshots.
-    changes2, ckpt2 = os.path.join(scratch, "changes2"), os.path.join(scratch, "ckpt2")
-    stream = spark.readStream.schema(bars.schema).option("maxFilesPerTrigger", 1).parquet(landing)
-    snapshots.stream_snapshot_picks(stream, watch, changes2, ckpt2,
-                                    watermark="10 minutes").awaitTermination()
-    same_rows(snapshots.current_snapshots(spark, changes2, profiles),
-              quotes.snapshot_quotes(bars, profiles, watch))
 
 
 def test_deliver_raw_stream_restart_does_not_repeat(spark, scratch):

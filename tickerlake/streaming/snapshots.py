@@ -23,17 +23,11 @@ from tickerlake.streaming import changelog
 def stream_snapshot_picks(
     bars: DataFrame, watchlist: DataFrame, changes_path: str, checkpoint: str,
     interval: str = "60 seconds", trigger: dict | None = None,
-    watermark: str | None = None,
 ) -> StreamingQuery:
     """Maintain the latest bar per watched ticker and interval.
 
-    Without ``watermark`` every interval stays in state, so a bar arriving
-    late still updates its interval.  Bars that arrive in time order can set
-    a watermark delay (for example ``"10 minutes"``) so closed intervals leave
-    the state store; bars later than the delay are then ignored.
+    Every interval stays in state, so a bar arriving late still updates its interval.
     """
-    if watermark is not None:
-        bars = bars.withWatermark("bar_time", watermark)
     picks = latest_in_windows(filter_watchlist(bars, watchlist), interval)
     return (
         picks.writeStream.outputMode("update")
