@@ -34,7 +34,7 @@ ANCHOR = 24  # bytes hashed to choose anchors
 _OFFSETS = SPAN - ANCHOR + 1
 _WIDTH = SPAN + _OFFSETS + 1  # suffix, bytes before the anchor, and the two offsets
 _REMAINDER_BYTES = 4
-_RUN_STRINGS = 400_000
+_RUN_STRINGS = 150_000
 _LAST_ID = 2**63 - 1
 # Spans sent to every task (16 bytes each); with more, texts are joined to them by a shuffle.
 BROADCAST_SPANS = 2_000_000
@@ -204,7 +204,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 run = _front_coded(strings[a:b], low[a:b], high[a:b])
                 yield pa.RecordBatch.from_arrays([pa.array([bucket[a]]), pa.array([run])], ["bucket", "run"])
 
-        for batch in batches:
+        for batch in in_slices(batches):
             for doc_id, text in zip(batch.column(0).to_pylist(), utf8_texts(batch.column(1))):
                 _, hashes, strings = candidates(text)
                 if len(hashes):
@@ -231,7 +231,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return pa.table([pa.array(list(c), k) for c, k in zip(columns, kinds)], ["string", "least", "most", "first"])
 
     def lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, 2000):
+        for batch in in_slices(batches):
             places, hashes, counts = [np.zeros(0, np.int64)], [], []
             for text in utf8_texts(batch.column(1)):
                 place, _, strings = candidates(text)
