@@ -80,6 +80,14 @@ def _front_coded(rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> bytes:
     return b"".join((len(rows).to_bytes(4, "little"), shared.tobytes(), low.tobytes(), high.tobytes(), rest.tobytes()))
 
 
+def _packed(run: bytes) -> bytes:
+    return len(run).to_bytes(8, "little") + pa.compress(run, "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes) -> bytes:
+    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+
+
 def _read_run(run: bytes) -> Iterator[tuple[bytes, int, int, int]]:
     n = int.from_bytes(run[:4], "little")
     shared = run[4 : 4 + n]
@@ -201,7 +209,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             bucket, strings = bucket[first], strings[first]
             starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
             for a, b in zip(starts, np.append(starts[1:], len(bucket))):
-                run = _front_coded(strings[a:b], low[a:b], high[a:b])
+                run = _packed(_front_coded(strings[a:b], low[a:b], high[a:b]))
                 yield pa.RecordBatch.from_arrays([pa.array([bucket[a]]), pa.array([run])], ["bucket", "run"])
 
         for batch in in_slices(batches):
@@ -219,7 +227,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def merge(table: pa.Table) -> pa.Table:
         found: list[tuple[int, int, int, int]] = []
         group: dict[bytes, tuple[int, int]] = {}
-        for string, prefix, low, high in merge_runs(table.column("run").to_pylist()):
+        for string, prefix, low, high in merge_runs([_unpacked(run) for run in table.column("run").to_pylist()]):
             if prefix < ANCHOR:
                 found += _first_owners(group)
                 group = {}
