@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators import cleaning, indicators, lateness, monitoring, quotes
-from tickerlake.plans import daily, etl, reports
+from tickerlake.plans import audit, daily, etl, reports, weekly
 from tickerlake.schemas import LANDED_QUOTE_SCHEMA
 from tickerlake.session import ensure_utc, fresh_location, read_table
 from tickerlake.sources import lake, messages, raw_zone
@@ -523,3 +523,31 @@ def publish_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late ticks per landing hour, their delay, and the ticks recomputed for them."""
     return lateness.late_arrivals(raw_quotes(spark, tables_dir))
+
+
+def signal_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker: the result of following the trend signals against holding it."""
+    return daily.signal_backtest(clean_quotes(spark, tables_dir))
+
+
+def portfolio_var(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-day value at risk of the watched tickers held together, per date."""
+    return daily.portfolio_var(clean_quotes(spark, tables_dir), read_table(spark, tables_dir, "watchlist"))
+
+
+def audit_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed ticks that no vendor bar supports or that repeat a stale bar, per ticker and date."""
+    raw = raw_quotes(spark, tables_dir)
+    bars = read_table(spark, tables_dir, "bars")
+    return audit.audit_quotes(cleaning.clean_quotes(raw), bars, etl.raw_bucket_seconds(raw))
+
+
+def refresh_weekly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every published version of each ticker's week, from one refresh per month of landing."""
+    raw = raw_quotes(spark, tables_dir)
+    folder = fresh_location(spark, "weekly-report")
+    month = F.date_format("landed_at", "yyyy-MM")
+    months = [row[0] for row in raw.select(month).distinct().collect()]
+    for name in sorted(months) or ["none"]:
+        weekly.refresh_weekly_report(raw.where(month == name), folder, name)
+    return weekly.read_weekly_report(spark, folder)
