@@ -32,6 +32,35 @@ def test_exact_scores_equal_brute_force(documents, odd_rows, monkeypatch, freque
         assert abs(r.base_score - want) < 1e-6 * abs(want) and r.held_out == held(r.doc_id)
 
 
+def test_scores_equal_a_plain_model_of_all_pairs(documents, odd_rows):
+    rng = random.Random(5)
+    rows = odd_rows + [(100 + i, " ".join(f"w{int(rng.paretovariate(1))}" for _ in range(30))) for i in range(100)]
+    # The filter reads all whole numbers between two powers of 1.5 as their mean.
+    ranges = [[n for n in range(1, 3000) if 1.5**k <= n < 1.5 ** (k + 1)] for k in range(19)]
+    read = lambda n: next(sum(r) / len(r) for r in [[0], *ranges] if n in r)
+    ordinary = [(i, x) for i, x in rows if i not in (9, 10)]  # two texts of one endlessly repeated word
+    held = lambda i: i is None or i % 4 == 0
+    words, pairs = Counter(), Counter()
+    for i, x in ordinary:
+        if not held(i):
+            words.update(tokens(x))
+            pairs.update(zip(["start", *tokens(x)], tokens(x)))
+    words_n, v = sum(words.values()), len(words)
+    texts_n = sum(not held(i) for i, _ in ordinary)
+    weight = (words_n - sum(n == 1 for n in pairs.values()) + 1) / (words_n + 2)
+
+    def probability(before, word):
+        alone = (words[word] + 0.1) / (words_n + 0.1 * (v + 1))
+        known = texts_n if before == "start" else words[before]
+        return weight * min(1, read(pairs[before, word]) / max(known, 1)) + (1 - weight) * alone
+
+    texts = dict(ordinary)
+    for r in lm.score_texts(documents(ordinary), F.coalesce(F.col("doc_id"), F.lit(0)) % 4 == 0).collect():
+        own = tokens(texts[r.doc_id])
+        want = sum(math.log10(probability(a, b)) for a, b in zip(["start", *own], own))
+        assert abs(r.score - want) < 1e-6 * abs(want), r
+
+
 def test_held_out_texts_with_structure_score_better_than_by_words_alone(documents):
     rng = random.Random(2)
     follows = {i: rng.sample(range(100), 3) for i in range(100)}
@@ -81,9 +110,9 @@ def test_filter_reads_levels_back(spark):
     stored = lm.build_filter(frame)
     rows = frame.toPandas()
     got = stored.counts(rows.gram.to_numpy())
-    seen = rows.n.to_numpy() >= 2
-    close = (got[seen] / rows.n[seen].to_numpy() < 1.5) & (got[seen] / rows.n[seen].to_numpy() > 1 / 1.5)
-    assert close.mean() > 0.95 and (got[seen] > 0).all()
+    n = rows.n.to_numpy()
+    assert ((got / n < 1.5) & (got / n > 1 / 1.5)).mean() > 0.95 and (got > 0).all()
+    assert (got[n <= 3] == n[n <= 3]).mean() > 0.95
     absent = stored.counts(np.arange(1, 20001, dtype=np.int64) * 977)
     assert (absent > 0).mean() < 0.05
 

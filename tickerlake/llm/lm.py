@@ -6,7 +6,9 @@ is stored with each level up to q, so its count is read back by probing level af
 until one is missing.  The filter grows with the pairs.  It is sent to all workers in slices of
 bounded size, and each slice is probed for its own pairs in a pass over the texts.
 
-The probability of a word is interpolated from the pair and the word alone.
+The probability of a word is interpolated from the pair and the word alone.  The pair's
+share is the chance that a pair has been seen before, estimated from how many pairs the
+training texts hold only once.
 Beside the model's score stands that of the words alone.  Word counts are exact in both.
 Frequent words are looked up in a table of bounded size; the rest is joined, which is little,
 because rare words are rare.  A pair that holds a rare word waits for that join, unless the pair
@@ -29,9 +31,7 @@ from tickerlake.llm.text import LOWER_BYTES, utf8_texts
 from tickerlake.session import ensure_checkpoint_dir
 
 ADDED = 0.1
-PAIR_WEIGHT = 0.1
 BASE = 1.5  # ratio of the counts of neighbouring levels
-LEAST_COUNT = 2  # pairs seen once are left to smoothing
 FREQUENT_WORDS = 1_000_000
 BLOCK_BITS = 2**16
 SLICE_BLOCKS = 2**14  # 128 MB
@@ -89,12 +89,13 @@ def count_ngrams(texts: DataFrame, pairs: bool) -> DataFrame:
 
 
 def _levels(counts: np.ndarray) -> np.ndarray:
-    return 1 + np.floor(np.log(np.maximum(counts, LEAST_COUNT) / LEAST_COUNT) / np.log(BASE) + 1e-9).astype(np.int64)
+    return 1 + np.floor(np.log(np.maximum(counts, 1)) / np.log(BASE) + 1e-9).astype(np.int64)
 
 
 def _middle(level: np.ndarray) -> np.ndarray:
-    """The middle of the range of counts of a level; 0 for level 0."""
-    return np.append(0.0, LEAST_COUNT * BASE ** (np.arange(level.max(initial=0)) + 0.5))[level]
+    """The mean of the counts that share a level: 1, 2, 3, 4.5 and so on; 0 for level 0."""
+    least = np.ceil(BASE ** np.arange(level.max(initial=0) + 1) - 1e-9)
+    return np.append(0.0, (least[:-1] + least[1:] - 1) / 2)[level]
 
 
 def _places(grams: np.ndarray, level: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +118,7 @@ class LogFrequencyFilter:
         return (block >= 0) & (block < len(self.bits) * 8 // BLOCK_BITS)
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
-        """The middle of the range of counts of each n-gram's level; 0 if absent."""
+        """The mean count of each n-gram's level; 0 if absent."""
         return _middle(self.levels(grams))
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
@@ -133,17 +134,16 @@ class LogFrequencyFilter:
 
 def filter_blocks(counts: DataFrame) -> int:
     """How many blocks of 8 KB the filter of n-grams (``gram``, ``n``) needs."""
-    level = 1 + F.floor(F.log(F.col("n") / LEAST_COUNT) / F.log(F.lit(BASE)) + 1e-9)
-    total = counts.where(F.col("n") >= LEAST_COUNT).agg(F.sum(level)).first()[0] or 0
+    level = 1 + F.floor(F.log("n") / F.log(F.lit(BASE)) + 1e-9)
+    total = counts.agg(F.sum(level)).first()[0] or 0
     return max(1, -(-int(total) * BITS_PER_LEVEL // BLOCK_BITS))
 
 
 def build_filter(counts: DataFrame, first: int = 0, blocks: int | None = None) -> LogFrequencyFilter:
-    """A slice of the filter of n-grams (``gram``, ``n``) counted twice or more:
-    at most :data:`SLICE_BLOCKS` blocks from ``first`` on.
+    """A slice of the filter of n-grams (``gram``, ``n``): at most
+    :data:`SLICE_BLOCKS` blocks from ``first`` on.
 
     Each task fills the blocks of its own n-grams; only the slice reaches the driver."""
-    stored = counts.where(F.col("n") >= LEAST_COUNT)
     blocks = blocks or filter_blocks(counts)
     size = min(SLICE_BLOCKS, blocks - first)
 
@@ -172,7 +172,7 @@ def build_filter(counts: DataFrame, first: int = 0, blocks: int | None = None) -
 
     parts = max(1, min(size, int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     rows = (
-        stored.select("gram", "n")
+        counts.select("gram", "n")
         .mapInArrow(place, "block int, gram long, n long")
         .repartition(parts, "block")
         .mapInArrow(fill, "block int, bits binary")
@@ -218,17 +218,19 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     )
     training = rows.where("NOT held_out")
     words = count_ngrams(training, pairs=False).checkpoint()
-    pairs = count_ngrams(training, pairs=True).where(F.col("n") >= LEAST_COUNT).checkpoint()
+    pairs = count_ngrams(training, pairs=True).checkpoint()
     n, v = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     scale = np.log10(n + ADDED * (v + 1))
+    pair_weight = (n - pairs.where("n = 1").count() + 1) / (n + 2)
     grams, counts = _frequent(words)
-    # The start of a text stands behind the frequent words.
-    frequent = docs.sparkSession.sparkContext.broadcast((grams, np.append(counts, n)))
+    # The start of a text, as frequent as its end, stands behind the frequent words.
+    starts = words.where(F.col("gram") == int(_END)).agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
+    frequent = docs.sparkSession.sparkContext.broadcast((grams, np.append(counts, starts)))
 
     def gains(level: np.ndarray, word: np.ndarray, before: np.ndarray) -> np.ndarray:
         """What the pairs add to the log-probabilities of the words alone."""
         share = np.minimum(1.0, _middle(level) / np.maximum(before, 1))
-        return np.log10(PAIR_WEIGHT * share * 10**scale / (word + ADDED) + 1 - PAIR_WEIGHT)
+        return np.log10(pair_weight * share * 10**scale / (word + ADDED) + 1 - pair_weight)
 
     def score(batches: Iterator[pa.RecordBatch], stored: LogFrequencyFilter) -> Iterator[pa.RecordBatch]:
         grams, counts = frequent.value
