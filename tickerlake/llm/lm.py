@@ -65,7 +65,8 @@ def _pairs(tokens: np.ndarray, starts: np.ndarray | int = 0) -> np.ndarray:
 
 def count_ngrams(texts: DataFrame, pairs: bool) -> DataFrame:
     """``gram`` and its number ``n`` over all texts (column ``text``); summed in
-    each partition before the shuffle."""
+    each partition before the shuffle.  Each partition of the result holds whole ranges of
+    n-grams, so the filter's blocks can be filled where they lie."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -85,7 +86,16 @@ def count_ngrams(texts: DataFrame, pairs: bool) -> DataFrame:
         if held:
             yield flush()
 
-    return texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    ranges = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        texts.select("text")
+        .mapInArrow(count, "gram long, n long")
+        .withColumn("range", F.shiftrightunsigned("gram", 64 - ranges.bit_length()))
+        .repartition("range")
+        .groupBy("range", "gram")
+        .agg(F.sum("n").alias("n"))
+        .select("gram", "n")
+    )
 
 
 def _levels(counts: np.ndarray) -> np.ndarray:
@@ -98,11 +108,15 @@ def _middle(level: np.ndarray) -> np.ndarray:
     return np.append(0.0, (least[:-1] + least[1:] - 1) / 2)[level]
 
 
+def _blocks(grams: np.ndarray, blocks: int) -> np.ndarray:
+    """The block of each n-gram, of ``blocks`` in all; neighbouring n-grams share blocks."""
+    return ((grams.view(np.uint64) >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
+
+
 def _places(grams: np.ndarray, level: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
     """The block of each n-gram and its four bits there for a level."""
-    block = (_mixed(grams) % np.uint64(blocks)).astype(np.int64)
     bits = _mixed((grams.view(np.uint64) + _MIX * level.astype(np.uint64)).view(np.int64))
-    return block, bits.view(np.uint16).reshape(-1, 4).astype(np.int64)
+    return _blocks(grams, blocks), bits.view(np.uint16).reshape(-1, 4).astype(np.int64)
 
 
 class LogFrequencyFilter:
@@ -114,7 +128,7 @@ class LogFrequencyFilter:
 
     def holds(self, grams: np.ndarray) -> np.ndarray:
         """Whether an n-gram belongs to these blocks, stored or not."""
-        block = (_mixed(grams) % np.uint64(self.blocks)).astype(np.int64) - self.first
+        block = _blocks(grams, self.blocks) - self.first
         return (block >= 0) & (block < len(self.bits) * 8 // BLOCK_BITS)
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
@@ -143,21 +157,18 @@ def build_filter(counts: DataFrame, first: int = 0, blocks: int | None = None) -
     """A slice of the filter of n-grams (``gram``, ``n``): at most
     :data:`SLICE_BLOCKS` blocks from ``first`` on.
 
-    Each task fills the blocks of its own n-grams; only the slice reaches the driver."""
+    Each task fills the blocks of its own n-grams, and the driver joins what tasks have of
+    the same block.  With the ranges of :func:`count_ngrams` few blocks lie in several tasks."""
     blocks = blocks or filter_blocks(counts)
     size = min(SLICE_BLOCKS, blocks - first)
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grams = batch.column(0).to_numpy()
-            block = (_mixed(grams) % np.uint64(blocks)).astype(np.int32)
-            placed = pa.RecordBatch.from_arrays([pa.array(block), *batch.columns], ["block", "gram", "n"])
-            yield placed.filter(pa.array((block >= first) & (block < first + size)))
-
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled: dict[int, np.ndarray] = {}
         for batch in batches:
-            grams, n = batch.column(1).to_numpy(), _levels(batch.column(2).to_numpy())
+            grams, n = batch.column(0).to_numpy(), _levels(batch.column(1).to_numpy())
+            block = _blocks(grams, blocks)
+            own = (block >= first) & (block < first + size)
+            grams, n = grams[own], n[own]
             for level in range(1, int(n.max(initial=0)) + 1):
                 own = grams[n >= level]
                 block, bits = _places(own, np.full(len(own), level), blocks)
@@ -170,17 +181,10 @@ def build_filter(counts: DataFrame, first: int = 0, blocks: int | None = None) -
             packed = np.packbits(bits, bitorder="little").tobytes()
             yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([packed])], ["block", "bits"])
 
-    parts = max(1, min(size, int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    rows = (
-        counts.select("gram", "n")
-        .mapInArrow(place, "block int, gram long, n long")
-        .repartition(parts, "block")
-        .mapInArrow(fill, "block int, bits binary")
-        .toArrow()
-    )
+    rows = counts.select("gram", "n").mapInArrow(fill, "block int, bits binary").toArrow()
     bits = np.zeros((size, BLOCK_BITS // 8), np.uint8)
     for block, packed in zip(rows.column("block").to_pylist(), rows.column("bits")):
-        bits[block - first] = np.frombuffer(packed.as_buffer(), np.uint8)
+        bits[block - first] |= np.frombuffer(packed.as_buffer(), np.uint8)
     return LogFrequencyFilter(bits.ravel(), first, blocks)
 
 
