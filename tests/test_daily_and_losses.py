@@ -1,6 +1,7 @@
 """Daily bars, value-at-risk backtest, rejected quotes and publishing batches on small rows."""
 
 import datetime as dt
+import re
 
 from tests.conftest import quote, raw_frame, series
 from tickerlake.operators import cleaning, monitoring
@@ -38,6 +39,13 @@ def test_every_dropped_quote_has_a_reason(spark):
     assert got.count() + cleaning.clean_quotes(raw).count() == len(rows)
 
 
+def test_rejected_quotes_shuffle_no_second_copy_of_a_row(spark, capsys):
+    cleaning.rejected_quotes(raw_frame(spark, [quote(), quote()])).explain("formatted")
+    nodes = capsys.readouterr().out.split("\n\n")
+    exchanged = [n for n in nodes if re.match(r"\(\d+\) Exchange", n.strip())]
+    assert exchanged and not [n for n in exchanged if "raw#" in n and ("place#" in n or "kept#" in n)]
+
+
 def test_failed_sends_are_recorded(spark, tmp_path):
     at = dt.datetime(2026, 1, 5, 15, tzinfo=UTC)
     rows = series([1.0, 2.0], landed_at=at) + [quote(ticker="", landed_at=at),

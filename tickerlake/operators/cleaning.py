@@ -78,24 +78,26 @@ def filter_positive(df: DataFrame) -> DataFrame:
     return df.where(F.coalesce(is_positive(), F.lit(False)))
 
 
-def survivor_order(carried: list[str]) -> Column:
+def survivor_order(carried: list[str], values: dict[str, Column] | None = None) -> Column:
     """Sort key choosing the one row kept among duplicates of a tick.
 
     Ascending order of this struct means: highest volume first (nulls last),
     then highest close (NaN counts as highest, nulls last), then earliest
     ``landed_at``, then the remaining columns in layout order, nulls first.
+    ``values`` says where the values stand if not in columns of their names.
     """
+    at = values or {c: F.col(c) for c in ["volume", "close", *carried]}
     fields = [
-        F.col("volume").isNull(),
-        F.bitwise_not(F.col("volume")),  # descending without overflow
-        F.col("close").isNull(),
-        ~F.isnan("close"),
-        -F.col("close"),
+        at["volume"].isNull(),
+        F.bitwise_not(at["volume"]),  # descending without overflow
+        at["close"].isNull(),
+        ~F.isnan(at["close"]),
+        -at["close"],
     ]
     if "landed_at" in carried:
-        fields.append(F.col("landed_at"))
+        fields.append(at["landed_at"])
     rest = [c for c in carried if c not in ("volume", "close", "landed_at")]
-    fields.extend(F.col(c) for c in rest)
+    fields.extend(at[c] for c in rest)
     return F.struct(*[f.alias(f"k{i}") for i, f in enumerate(fields)])
 
 
@@ -157,13 +159,26 @@ def clean_quotes(raw: DataFrame) -> DataFrame:
     return add_calendar(normalize_sector(dedupe_ticks(checked))).select(*CLEAN_TICK_COLUMNS)
 
 
+def _landed_order() -> Column:
+    """The place of a landed row, kept as struct ``raw``, among those of its tick: the survivor
+    rule, then its texts as landed and its input partition (``part``)."""
+    carried = [c for c in KEPT_COLUMNS if c not in KEY_COLUMNS]
+    kinds = dict.fromkeys(DOUBLE_FIELDS, "double") | dict.fromkeys(LONG_FIELDS, "long")
+    values = {c: F.col(f"raw.{c}").try_cast(kinds[c]) if c in kinds else F.col(f"raw.{c}") for c in carried}
+    return F.struct(
+        survivor_order(carried, values).alias("rule"),
+        "raw.ticker", "raw.timestamp", "raw.above_50ma", "raw.position_in_52w_range", "part",
+    )
+
+
 def rejected_quotes(raw: DataFrame) -> DataFrame:
     """The landed quotes that ``clean_quotes`` drops, unchanged, with the first
     ``reason`` that applies: missing_field, bad_timestamp, not_positive or duplicate.
 
-    Together with the clean ticks they number the rows of ``raw``.  Equal rows are
-    counted per input partition before the shuffle, so many copies of one tick
-    neither gather in a task nor make an array longer than a partition.
+    Together with the clean ticks they number the rows of ``raw``.  Only ticks with
+    several rows are compared row by row.  Their equal rows are counted per input
+    partition before the shuffle, so many copies of one tick neither gather in a task
+    nor make an array longer than a partition.
     """
     typed = typed_quotes(raw.select("*", F.struct(*raw.columns).alias("raw")))
     missing = (
@@ -176,21 +191,20 @@ def rejected_quotes(raw: DataFrame) -> DataFrame:
         .when(~F.coalesce(is_positive(), F.lit(False)), "not_positive")
     )
     judged = typed.withColumn("reason", reason)
-    order = F.struct(
-        survivor_order([c for c in KEPT_COLUMNS if c not in KEY_COLUMNS]).alias("rule"),
-        "raw.ticker", "raw.timestamp", "above_50ma", "position_in_52w_range",
-        F.spark_partition_id().alias("part"),
-    )
-    copies = (
-        judged.where(F.col("reason").isNull())
-        .select(*KEY_COLUMNS, "raw", order.alias("place"))
-        .groupBy(*KEY_COLUMNS, "raw", "place")
-        .agg(F.count(F.lit(1)).alias("n"))
+    # Rows are shuffled once as they landed; what orders them is derived from that where it is needed.
+    passed = judged.where(F.col("reason").isNull()).select(*KEY_COLUMNS, "raw", F.spark_partition_id().alias("part"))
+    kept = (
+        passed.select(*KEY_COLUMNS, _landed_order().alias("place"))
+        .groupBy(*KEY_COLUMNS)
+        .agg(F.min("place").alias("kept"), F.count(F.lit(1)).alias("rows"))
+        .where("rows > 1")
+        .drop("rows")
     )
-    kept = copies.groupBy(*KEY_COLUMNS).agg(F.min("place").alias("kept"))
-    surplus = F.col("n") - F.col("place").eqNullSafe(F.col("kept")).cast("long")
-    repeats = F.explode(F.array_repeat(F.lit("duplicate"), surplus.cast("int"))).alias("reason")
-    duplicates = copies.join(kept, KEY_COLUMNS).select("raw", repeats)
+    repeated = passed.join(kept, KEY_COLUMNS)
+    stays = repeated.select("raw", "part", _landed_order().eqNullSafe(F.col("kept")).cast("int").alias("stays"))
+    copies = stays.groupBy("raw", "part", "stays").agg(F.count(F.lit(1)).alias("n"))
+    surplus = (F.col("n") - F.col("stays")).cast("int")
+    duplicates = copies.select("raw", F.explode(F.array_repeat(F.lit("duplicate"), surplus)).alias("reason"))
     rejected = judged.where(F.col("reason").isNotNull()).select("raw", "reason")
     return rejected.unionByName(duplicates).select("raw.*", "reason")
 
