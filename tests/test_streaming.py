@@ -242,3 +242,19 @@ def test_deliver_raw_stream_restart_does_not_repeat(spark, scratch):
     lines = spark.read.text(raw).collect()
     assert len(lines) == 2 and all(r.value == '{"ticker": "A"}' for r in lines)
     assert os.path.isdir(os.path.join(raw, "year=2026", "month=01", "day=05", "hour=10"))
+
+
+def test_first_arrivals_are_kept_on_disk_across_restarts(spark, scratch):
+    landing, changes, ckpt = (os.path.join(scratch, n) for n in ("landing", "changes", "ckpt"))
+    at = lambda hour: dt.datetime(2026, 1, 5, hour, tzinfo=UTC)
+    batches = [[quote(volume=1, landed_at=at(17))], [quote(volume=2, landed_at=at(16)), quote(volume=3, landed_at=at(18))]]
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    for batch in batches:
+        land(raw_frame(spark, batch), landing)
+        dedupe.dedupe_stream(incremental.landed_stream(spark, landing), changes, ckpt).awaitTermination()
+    assert [r.volume for r in dedupe.read_dedupe_result(spark, changes).collect()] == [2]
+    # RocksDB logs its changes under this ending; the store held in memory writes .delta files.
+    stored = {name.rsplit(".", 1)[-1] for _, _, names in os.walk(os.path.join(ckpt, "state")) for name in names}
+    assert "changelog" in stored and "delta" not in stored
+    assert spark.conf.get(provider) == before
