@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tickerlake.operators.indicators import LOOKBACK, window_columns
+from tickerlake.operators.indicators import LOOKBACK, running_means, window_columns
 from tickerlake.operators.rolling import bucketed_sequence_windows
 
 EPOCH = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -48,3 +48,9 @@ def test_lag_only_lookback(spark):
     got = bucketed_sequence_windows(df, "ticker", "timestamp", 1, prev, 3_600 * 7)
     out = {r.close: r.prev for r in got.collect()}
     assert out[0.0] is None and all(out[float(h)] == h - 1 for h in range(1, 50))
+
+
+def test_moving_averages_need_few_window_functions(spark):
+    ticks = spark.createDataFrame([], "ticker string, timestamp timestamp, close double")
+    means = ticks.withColumns(running_means(["ticker"], {"ma_7": 7, "ma_14": 14, "ma_30": 30}))
+    assert means._jdf.queryExecution().optimizedPlan().toString().count("windowspecdefinition(") <= 20

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # fraction of up to six digits, and an offset (+hh:mm, -hh:mm or Z).
 EVENT_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
+# Event times that a plain cast reads in the same way, and several times faster.
+_PLAIN_TIME = r"^[12]\d{3}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]0\d:[0-5]\d)\z"
+
 
 def parse_event_time(text: Column | str) -> Column:
     """Parse ISO-8601 text with an offset into a UTC instant.
@@ -19,7 +22,8 @@ def parse_event_time(text: Column | str) -> Column:
     col = F.col(text) if isinstance(text, str) else text
     long_fraction = col.rlike(r"\.\d{7}")
     micros = F.when(long_fraction, F.regexp_replace(col, r"(\.\d{6})\d+", "$1")).otherwise(col)
-    return F.try_to_timestamp(micros, F.lit(EVENT_TIME_PATTERN))
+    parsed = F.try_to_timestamp(micros, F.lit(EVENT_TIME_PATTERN))
+    return F.when(col.rlike(_PLAIN_TIME), col.try_cast("timestamp")).otherwise(parsed)
 
 
 def normalize_ticker_col(text: Column | str) -> Column:

@@ -49,18 +49,16 @@ def large_price(col: Column | str) -> Column:
     return F.when(F.abs(c) >= _LONG_PRICE_BOUND, exact_decimal(c))
 
 
-def half_up_from_sums(unit_sum: Column, large_sum: Column, large_n: Column, n: Column,
-                      places: int) -> Column:
+def half_up_from_sums(unit_sum: Column, large_sum: Column, n: Column, places: int) -> Column:
     """Mean of ``n`` prices rounded half up, from the sum of their units and
-    the sum (and count) of the large ones.  Values must not be negative."""
+    the sum of the large ones (null if there are none).  Values must not be negative."""
     step = 10 ** (8 - places)
     from_units = F.call_function(
         "div", unit_sum * 2 + n * step, n * (2 * step)
     ).cast("double") / F.lit(float(10**places))
-    total = F.coalesce(unit_sum, F.lit(0)).cast("decimal(38,8)") / F.lit(UNIT_SCALE) + large_sum
-    from_decimal = F.round(total / n, places).cast("double")
-    return F.when(n > 0, F.when(F.coalesce(large_n, F.lit(0)) == 0, from_units)
-                  .otherwise(from_decimal))
+    # The large sum stands first: where it is null, Spark skips the decimal arithmetic.
+    total = large_sum + F.coalesce(unit_sum, F.lit(0)).cast("decimal(38,8)") / F.lit(UNIT_SCALE)
+    return F.coalesce(F.round(total / n, places).cast("double"), from_units)
 
 
 def window_mean_half_up(col: Column | str, window: WindowSpec, places: int) -> Column:
@@ -70,14 +68,12 @@ def window_mean_half_up(col: Column | str, window: WindowSpec, places: int) -> C
     and counted in units of 1e-8; ``(2 * sum + n * 10^(8-places)) div (2 * n *
     10^(8-places))`` is then the mean rounded half up.  Frames holding a
     price of 1e8 or more fall back to decimal arithmetic.  Values must not be
-    negative (cleaned prices are positive).  For long frames prefer
-    ``running_mean_columns``, which costs O(1) per row.
+    negative (cleaned prices are positive).
     """
     c = F.col(col) if isinstance(col, str) else col
     n = F.count(exact_decimal(c)).over(window)
     large = large_price(c)
-    return half_up_from_sums(F.sum(price_units(c)).over(window), F.sum(large).over(window),
-                             F.count(large).over(window), n, places)
+    return half_up_from_sums(F.sum(price_units(c)).over(window), F.sum(large).over(window), n, places)
 
 
 def mean_half_up(total: Column, n: Column, places: int) -> Column:

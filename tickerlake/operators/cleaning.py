@@ -104,18 +104,19 @@ def survivor_order(carried: list[str], values: dict[str, Column] | None = None)
 def dedupe_ticks(df: DataFrame) -> DataFrame:
     """One row per (ticker, timestamp) with a fixed survivor.
 
-    Expects typed, normalised key columns.  The survivor is picked with
-    ``min_by`` in a grouped aggregate, so Spark combines copies map-side
+    Expects typed, normalised key columns.  The survivor is the least sort key
+    in a grouped aggregate, so Spark combines copies map-side
     before the shuffle: a tick delivered millions of times costs one row per
-    task, not one task holding every copy.
+    task, not one task holding every copy.  The sort key holds all values of its row,
+    so they are read from it and not sent a second time.
     """
     carried = [c for c in df.columns if c not in KEY_COLUMNS]
-    row = F.struct(*[F.col(c) for c in carried])
-    picked = (
-        df.groupBy(*KEY_COLUMNS)
-        .agg(F.min_by(row, survivor_order(carried)).alias("_row"))
-    )
-    return picked.select(*KEY_COLUMNS, *[F.col(f"_row.{c}").alias(c) for c in carried])
+    picked = df.groupBy(*KEY_COLUMNS).agg(F.min(survivor_order(carried)).alias("_key"))
+    values = {"volume": F.bitwise_not("_key.k1"), "close": -F.col("_key.k4")}
+    first = ["landed_at"] if "landed_at" in carried else []
+    rest = first + [c for c in carried if c not in ("volume", "close", "landed_at")]
+    values |= {c: F.col(f"_key.k{i}") for i, c in enumerate(rest, 5)}
+    return picked.select(*KEY_COLUMNS, *[values[c].alias(c) for c in carried])
 
 
 def add_calendar(df: DataFrame) -> DataFrame:

@@ -41,9 +41,7 @@ def window_columns(parts: list[str]) -> dict[str, Column]:
     """The window-based columns, defined over ``parts`` ordered by time.
 
     Moving averages use the exact decimal mean rounded half up, so 100.00 and
-    100.01 average to 100.01 on every engine.  They are computed from running
-    sums (``running_means``), so a 30-tick mean costs the same as a 7-tick
-    one.  ``volatility_7d`` is the sample standard deviation of the close
+    100.01 average to 100.01 on every engine.  ``volatility_7d`` is the sample standard deviation of the close
     price (null for a one-row frame).
     """
     w, w7, _, _ = _frames(parts)
@@ -58,34 +56,18 @@ def window_columns(parts: list[str]) -> dict[str, Column]:
 def running_means(parts: list[str], frames: dict[str, int], column: str = "close",
                   places: int = 2) -> dict[str, Column]:
     """Exact half-up means of ``column`` over the last N rows, for each
-    ``name: N`` in ``frames``, from running sums.
-
-    A running (unbounded-preceding) sum is updated once per row; the sum of
-    the last N rows is the running sum minus its value N rows back.  Prices
-    are summed as whole units of 1e-8 in longs (large prices as decimals), so
-    the difference is exact.  Returns columns for ``withColumns``; the running
-    sums are defined inside, so Spark computes them in a first window pass
-    and the differences in a second over the same sorted data.
+    ``name: N`` in ``frames``.
+
+    Prices are summed as whole units of 1e-8 in longs, large prices as decimals.  Spark computes a
+    window function once for each time it is written, so every sum is used as rarely as can be.
     """
     w = Window.partitionBy(*parts).orderBy("timestamp")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Whole currency units and the rest are summed apart: neither sum can leave the
-    # long range, while one sum of 1e-8 units would after some 100,000 high prices.
-    scale = F.lit(UNIT_SCALE)
-    whole = F.sum(F.call_function("div", price_units(column), scale)).over(running)
-    rest = F.sum(price_units(column) % scale).over(running)
-    large = F.sum(large_price(column)).over(running)
-    large_n = F.count(large_price(column)).over(running)
-    rows = F.row_number().over(w)
     out = {}
     for name, n in frames.items():
-        frame_whole = whole - F.coalesce(F.lag(whole, n).over(w), F.lit(0))
-        frame_rest = rest - F.coalesce(F.lag(rest, n).over(w), F.lit(0))
-        frame_units = frame_whole * scale + frame_rest
-        frame_large = large - F.coalesce(F.lag(large, n).over(w), F.lit(0))
-        frame_large_n = large_n - F.coalesce(F.lag(large_n, n).over(w), F.lit(0))
-        count = F.least(rows, F.lit(n))
-        out[name] = half_up_from_sums(frame_units, frame_large, frame_large_n, count, places)
+        frame = w.rowsBetween(1 - n, 0)
+        out[name] = half_up_from_sums(
+            F.sum(price_units(column)).over(frame), F.sum(large_price(column)).over(frame),
+            F.least(F.row_number().over(w), F.lit(n)), places)
     return out
 
 
