@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tests.conftest import raw_frame, series
 from tickerlake.operators.cleaning import clean_quotes
 from tickerlake.plans import etl, reports
 from tickerlake.session import read_table
@@ -72,3 +73,17 @@ def test_dimension_joins_broadcast_after_size_check(spark, data_root):
     assert "BroadcastHashJoin" in plan_text(out)
     forced = joins.join_small(bars, profiles.select("ticker"), "ticker", "left_semi", max_rows=0)
     assert forced.count() == quotes.filter_watchlist(bars, profiles.select("ticker")).count()
+
+def test_folders_are_listed_in_few_tasks(spark, scratch):
+    rows = raw_frame(spark, [row for i in range(90) for row in series([100 + i], ticker=f"T{i}")])
+    lake.write_processed(etl.processed_ticks(rows), scratch + "/table")
+    context, sizes = spark.sparkContext, []
+    context.setJobGroup("listing", "listing")
+    try:
+        assert lake.read_processed(spark, scratch + "/table").count() == 90
+        status = context.statusTracker()
+        for job in status.getJobIdsForGroup("listing"):
+            sizes += [status.getStageInfo(s).numTasks for s in status.getJobInfo(job).stageIds if status.getStageInfo(s)]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert max(sizes) <= 4 * context.defaultParallelism
