@@ -45,3 +45,12 @@ def test_repeated_fingerprints(spark):
     frame = frame.union(spark.range(5).select(F.lit(1 << 40)))
     got = {r[0] for r in quotient.repeated_fingerprints(frame, 5).collect()}
     assert got == {7, 1 << 40}
+
+
+def test_map_grows_with_the_repeated_fingerprints(spark, monkeypatch):
+    monkeypatch.setattr(quotient, "LEAST_MAP_BITS", 3)
+    keys = quotient.spread(np.random.default_rng(5).integers(0, 2**63, 120_000, np.uint64), 4).astype(np.int64)
+    frame = spark.createDataFrame([(int(k),) for k in np.concatenate([keys[:60_000], keys[:60_000], keys[60_000:]])], "key long")
+    found = quotient.repeated_map(frame, 4)
+    assert found.test(keys[:60_000]).all()
+    assert found.test(keys[60_000:]).mean() < 0.15

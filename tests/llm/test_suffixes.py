@@ -71,5 +71,20 @@ def test_runs_merge_in_order():
         assert shared == next((i for i in range(width) if a[i] != b[i]), width)
 
 
+def test_many_texts_in_one_partition(documents):
+    rng = random.Random(6)
+    passages = ["".join(rng.choices("abcdefgh ", k=60)) for _ in range(40)]
+    check(documents, [(i, f"{i} " + f" {i % 7} ".join(rng.sample(passages, rng.randrange(3)))) for i in range(4400)])
+
+
 def test_empty_table(documents):
     assert drop_repeated_bytes(documents([])).collect() == []
+
+
+def test_fingerprints_of_anchors_fill_the_map_evenly():
+    np = suffixes.np
+    text = np.random.default_rng(4).integers(97, 123, 400_000).astype(np.uint8)
+    hashes = np.unique(suffixes._anchors(text)[1])
+    keys = suffixes.spread(hashes, 4)
+    # Anchors have the smallest hashes around; a sixteenth of the map holds a sixteenth of them all the same.
+    assert np.bincount((keys >> np.uint64(48)).astype(int), minlength=16).max() < 1.2 * len(keys) / 16
