@@ -120,3 +120,15 @@ def test_filter_reads_levels_back(spark):
 def test_nothing_to_train_on(documents):
     assert lm.score_texts(documents([]), F.lit(True)).collect() == []
     assert lm.score_texts(documents([(1, "a b")]), F.lit(True)).first().n_known == 0
+
+
+def test_packed_counts_take_less_space_and_lose_nothing(spark, monkeypatch):
+    monkeypatch.setattr(lm, "_PACKED", 70_000)
+    frame = spark.range(0, 200_000, 1, 2).select(F.xxhash64("id").alias("gram"), (F.col("id") % 9 + 1).alias("n"))
+    rows = lm.packed_counts(frame).collect()
+    assert sum(len(r.grams) + len(r.each) for r in rows) < 8 * 200_000
+    assert sum(r.once for r in rows) == frame.where("n = 1").count()
+    grams, levels = (np.concatenate(x) for x in zip(*(lm._unpacked(r["size"], r.grams, r.each) for r in rows)))
+    want = frame.toPandas()
+    assert dict(zip(grams.tolist(), levels.tolist())) == dict(zip(want.gram, lm._levels(want.n.to_numpy())))
+    assert sum(r.levels for r in rows) == levels.sum()
